@@ -10,6 +10,10 @@ optionally with a fraction or an exponent) is read as such; the exact text
 ``NaN`` reads as NaN for floating columns and as null for integer columns;
 anything else (``NA``, empty text, ``1.5f``, ``inf``, ``1,0``) reads as null.
 Integer columns truncate toward zero, so ``7.0`` gives 7.
+
+A decimal is recognised by a regular expression before Spark's cast runs,
+so the extra forms the cast alone would accept (``inf``, ``1.5f``, ``1d``)
+read as null too.
 """
 
 from __future__ import annotations
@@ -29,16 +33,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_decimal(t: Column) -> Column:
+    return t.rlike(DECIMAL_PATTERN)
+
+
 def is_decimal_text(c: str | Column) -> Column:
     """True when the trimmed text is a decimal number."""
-    return F.trim(_col(c)).rlike(DECIMAL_PATTERN)
+    return _is_decimal(F.trim(_col(c)))
 
 
 def lenient_float(c: str | Column, dtype: str = "float") -> Column:
     """Text to float (or ``dtype``); NaN kept, unreadable text null."""
     t = F.trim(_col(c))
     return (
-        F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(dtype))
+        F.when(_is_decimal(t), t.try_cast(dtype))
         .when(t == NAN_TOKEN, F.lit(float("nan")).cast(dtype))
     )
 
@@ -50,7 +58,7 @@ def lenient_double(c: str | Column) -> Column:
 def lenient_int(c: str | Column, dtype: str = "int") -> Column:
     """Text to integer, truncating toward zero; NaN and junk give null."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double").try_cast(dtype))
+    return F.when(_is_decimal(t), t.try_cast("double").try_cast(dtype))
 
 
 def lenient_long(c: str | Column) -> Column:

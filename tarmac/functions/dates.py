@@ -14,6 +14,10 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _date_part(c: Column) -> Column:
+    return c.rlike(DATE_PART_PATTERN)
+
+
 def flight_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
     """Date written Year-Month-Day, null unless every part forms a real date.
 
@@ -21,12 +25,7 @@ def flight_date(year: str | Column, month: str | Column, day: str | Column) -> C
     Impossible days (30 February, 31 April) give null rather than rolling over.
     """
     y, m, d = _col(year), _col(month), _col(day)
-    ok = (
-        y.isNotNull()
-        & y.between(1, 9999)
-        & m.rlike(DATE_PART_PATTERN)
-        & d.rlike(DATE_PART_PATTERN)
-    )
+    ok = y.between(1, 9999) & _date_part(m) & _date_part(d)
     text = F.format_string("%04d-%02d-%02d", y, m.cast("int"), d.cast("int"))
     return F.when(ok, text.try_cast("date"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.casts import DECIMAL_PATTERN, NA_TOKEN, NAN_TOKEN, lenient_double, lenient_float, lenient_int
+from tarmac.functions.casts import NA_TOKEN, NAN_TOKEN, lenient_double, lenient_float, lenient_int
 from tarmac.functions.dates import utc_month_index
 
 # The flight's natural key; Month and DayofMonth are read as integers.
@@ -93,7 +93,7 @@ def column_quality_profile(feed: DataFrame, fields: list[str] = PROFILED_FIELDS)
             F.count_if(c.isNotNull() & (c != t)).alias(f"{f}__Padded"),
             F.count_if(t == NAN_TOKEN).alias(f"{f}__NaNs"),
             F.count_if(
-                c.isNotNull() & (c != NA_TOKEN) & ~t.rlike(DECIMAL_PATTERN) & (t != NAN_TOKEN)
+                c.isNotNull() & (c != NA_TOKEN) & lenient_float(c).isNull()
             ).alias(f"{f}__Unreadable"),
         ]
     wide = feed.agg(*aggs)

@@ -252,3 +252,42 @@ def aircraft_age_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay by decade of build, joining clean flights to the registry."""
     c = clean_flights(read_flights(spark, data_dir), read_carriers(spark, data_dir), ["TailNum"])
     return reports.aircraft_age_delay(c, read_planes(spark, data_dir))
+
+
+REPORT_CSV_EXPORT_SQL = CLEAN_FLIGHTS_SQL + """
+SELECT 'daily' AS report, 'FlightDate,AvgDepDelay,AvgArrDelay,TotalFlights' AS header,
+       count(DISTINCT FlightDate) + CASE WHEN count(*) FILTER (WHERE FlightDate IS NULL) > 0 THEN 1 ELSE 0 END AS data_rows
+FROM clean_flights
+UNION ALL
+SELECT 'carrier', 'CarrierName,AvgArrDelay,TotalFlights,CancelRate', count(DISTINCT CarrierName) FROM clean_flights
+UNION ALL
+SELECT 'airport', 'Origin,TotalDepartures,AvgDepDelay', count(DISTINCT Origin) FROM clean_flights
+"""
+
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three delay reports as one CSV file each, for dashboard tools.
+
+    Each report is computed from one persisted clean table, written with a
+    header in its sort order (replacing earlier output), and checked by
+    reading the file back: the header line as written and the data rows.
+    """
+    from tarmac.session import fresh_dir
+    from tarmac.sources.sinks import write_single_csv
+
+    root = fresh_dir(spark, "report_csv")
+    c = clean(spark, data_dir).persist()
+    try:
+        written = []
+        for name, build in (
+            ("daily", reports.daily_delay_report),
+            ("carrier", reports.carrier_delay_report),
+            ("airport", reports.airport_departure_report),
+        ):
+            path = write_single_csv(build(c), f"{root}/{name}")
+            lines = spark.read.text(path)
+            header = lines.first()[0]
+            written.append((name, header, lines.count() - 1))
+    finally:
+        c.unpersist()
+    return spark.createDataFrame(written, "report string, header string, data_rows bigint")

@@ -98,3 +98,35 @@ def same_rows(got, expected, tol: float = 1e-6, ordered: bool = False) -> None:
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     for a, b in zip(g, e):
         assert _close(a, b, tol), f"{a} != {b}"
+
+
+FEED_DEFAULTS = {
+    "record_id": 1, "Year": 2020, "Month": "1", "DayofMonth": "3", "DayOfWeek": 5,
+    "DepTime": "900", "CRSDepTime": "905", "ArrTime": "1100", "CRSArrTime": "1100",
+    "UniqueCarrier": "AA", "FlightNum": 100, "TailNum": "N1", "ActualElapsedTime": "120",
+    "CRSElapsedTime": "120", "AirTime": "100", "ArrDelay": "0", "DepDelay": "0",
+    "Origin": "SFO", "Dest": "LAX", "Distance": "400", "TaxiIn": "5", "TaxiOut": "10",
+    "Cancelled": "0", "CancellationCode": "", "Diverted": 0, "CarrierDelay": "NA",
+    "WeatherDelay": "NA", "NASDelay": "NA", "SecurityDelay": "NA", "LateAircraftDelay": "NA",
+    "received_at": None, "source_file": "otp_delivery_202002_1.csv",
+}
+
+
+def make_feed(spark, rows):
+    """Feed-shaped rows (made up for the tests), unspecified fields defaulted."""
+    import datetime
+
+    from tarmac.sources.feed import FEED_COLUMNS, FEED_SCHEMA
+
+    out = []
+    for i, r in enumerate(rows):
+        full = dict(FEED_DEFAULTS)
+        full["record_id"] = i + 1
+        full["received_at"] = datetime.datetime(2020, 2, 10, 0, 0, i % 60)
+        full.update(r)
+        out.append(tuple(full[c] for c in FEED_COLUMNS))
+    return spark.createDataFrame(out, FEED_SCHEMA)
+
+
+def make_carriers(spark, pairs):
+    return spark.createDataFrame(pairs, "Code string, Description string")
