@@ -25,6 +25,7 @@ from tarmac.operators import reports
 from tarmac.operators.cleaning import clean_flights
 from tarmac.operators.ranking import exact_auroc
 from tarmac.operators.sampling import delay_label, seeded_sample
+from tarmac.session import checkpointed
 from tarmac.sources.sinks import write_json_record, write_parquet
 
 GATE_THRESHOLD = 0.5
@@ -111,29 +112,25 @@ def one_shot(spark: SparkSession, feed: DataFrame, carriers: DataFrame, root: st
              fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """All stages in one session; returns clean, sample and test row counts and AUROC.
 
-    The clean table is persisted once and feeds the three reports and the
-    sample; the labelled sample is persisted so the split, the fit and the
-    counts all see the same rows.
+    No stage hands over through Parquet here. The clean table is built once
+    and checkpointed (a reliable checkpoint survives a lost executor, unlike
+    a cache), then feeds the three reports and the sample. The labelled
+    sample is checkpointed too, so the split, the fit and the counts all
+    see the same rows.
     """
-    clean = clean_flights(feed, carriers).persist()
-    try:
-        clean_rows = clean.count()
-        write_parquet(reports.daily_delay_report(clean), f"{root}/reports/daily")
-        write_parquet(reports.carrier_delay_report(clean), f"{root}/reports/carrier")
-        write_parquet(reports.airport_departure_report(clean), f"{root}/reports/airport")
-        sample = delay_label(seeded_sample(clean, fraction, seed)).persist()
-        try:
-            sample_rows = sample.count()
-            train_part, test_part = sample.randomSplit([0.8, 0.2], seed=seed)
-            model = pipeline.fit(train_part)
-            pipeline.save(model, f"{root}/model")
-            scored = pipeline.score(model, test_part)
-            test_rows = test_part.count()
-            auroc = exact_auroc(scored, "margin").first()["auroc"]
-        finally:
-            sample.unpersist()
-    finally:
-        clean.unpersist()
+    clean = checkpointed(clean_flights(feed, carriers))
+    clean_rows = clean.count()
+    write_parquet(reports.daily_delay_report(clean), f"{root}/reports/daily")
+    write_parquet(reports.carrier_delay_report(clean), f"{root}/reports/carrier")
+    write_parquet(reports.airport_departure_report(clean), f"{root}/reports/airport")
+    sample = checkpointed(delay_label(seeded_sample(clean, fraction, seed)))
+    sample_rows = sample.count()
+    train_part, test_part = sample.randomSplit([0.8, 0.2], seed=seed)
+    model = pipeline.fit(train_part)
+    pipeline.save(model, f"{root}/model")
+    scored = pipeline.score(model, test_part)
+    test_rows = test_part.count()
+    auroc = exact_auroc(scored, "margin").first()["auroc"]
     result = spark.createDataFrame(
         [(clean_rows, sample_rows, test_rows, auroc)],
         "clean_rows bigint, sample_rows bigint, test_rows bigint, auroc double",

@@ -268,26 +268,23 @@ SELECT 'airport', 'Origin,TotalDepartures,AvgDepDelay', count(DISTINCT Origin) F
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three delay reports as one CSV file each, for dashboard tools.
 
-    Each report is computed from one persisted clean table, written with a
+    Each report is computed from one stored clean table, written with a
     header in its sort order (replacing earlier output), and checked by
     reading the file back: the header line as written and the data rows.
     """
     from tarmac.session import fresh_dir
-    from tarmac.sources.sinks import write_single_csv
+    from tarmac.sources.sinks import store_and_reload, write_single_csv
 
     root = fresh_dir(spark, "report_csv")
-    c = clean(spark, data_dir).persist()
-    try:
-        written = []
-        for name, build in (
-            ("daily", reports.daily_delay_report),
-            ("carrier", reports.carrier_delay_report),
-            ("airport", reports.airport_departure_report),
-        ):
-            path = write_single_csv(build(c), f"{root}/{name}")
-            lines = spark.read.text(path)
-            header = lines.first()[0]
-            written.append((name, header, lines.count() - 1))
-    finally:
-        c.unpersist()
+    c = store_and_reload(clean(spark, data_dir), f"{root}/clean")
+    written = []
+    for name, build in (
+        ("daily", reports.daily_delay_report),
+        ("carrier", reports.carrier_delay_report),
+        ("airport", reports.airport_departure_report),
+    ):
+        path = write_single_csv(build(c), f"{root}/{name}")
+        lines = spark.read.text(path)
+        header = lines.first()[0]
+        written.append((name, header, lines.count() - 1))
     return spark.createDataFrame(written, "report string, header string, data_rows bigint")
