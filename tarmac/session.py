@@ -53,7 +53,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     executor does not force recomputation from the raw feed.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached while the checkpoint is written, so the plan runs only once.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
