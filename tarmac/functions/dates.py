@@ -51,11 +51,6 @@ def scheduled_departure(flight_date_col: str | Column, crs_dep_time: str | Colum
     return F.timestamp_seconds(day_start + hhmm_minutes(crs_dep_time).cast("bigint") * 60)
 
 
-def month_index(year: str | Column, month: str | Column) -> Column:
-    """year * 12 + month, for whole-month differences."""
-    return _col(year) * 12 + _col(month)
-
-
 def utc_month_index(ts: str | Column) -> Column:
     """Month index of an instant in UTC, independent of the session zone."""
     days = F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int")

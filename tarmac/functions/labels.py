@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,17 +40,9 @@ def hash_bucket(seed: int, purpose: str, key: str | Column) -> Column:
 
 def bucket_threshold(fraction: float) -> int:
     """Bucket bound for keeping ``fraction`` of keys: ceil(fraction * 2^32)."""
-    import math
-
     return int(math.ceil(fraction * 2**32))
 
 
 def round_half_away(c: str | Column, places: int = 2) -> Column:
     """Round to ``places`` decimals, halves away from zero (Spark's round)."""
     return F.round(_col(c), places)
-
-
-def safe_ratio(num: str | Column, den: str | Column) -> Column:
-    """num / den as double, null when den is 0 or null."""
-    d = _col(den)
-    return F.when(d != 0, _col(num).cast("double") / d.cast("double"))

@@ -70,7 +70,9 @@ def typed_flights(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 def required_ok() -> Column:
     """The required-field rule: numbers neither null nor NaN, Origin present."""
-    cond = F.col("Origin").isNotNull()
+    cond = None
+    for c in REQUIRED_TEXT:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
     for c in REQUIRED_NUMBERS:
         cond = cond & present(c)
     return cond
@@ -82,7 +84,9 @@ def reject_reason() -> Column:
     for c in REQUIRED_NUMBERS:
         cond = ~present(c)
         expr = F.when(cond, F.lit(c)) if expr is None else expr.when(cond, F.lit(c))
-    return expr.when(F.col("Origin").isNull(), F.lit("Origin"))
+    for c in REQUIRED_TEXT:
+        expr = expr.when(F.col(c).isNull(), F.lit(c))
+    return expr
 
 
 def carrier_enrich(feed: DataFrame, carriers: DataFrame) -> DataFrame:

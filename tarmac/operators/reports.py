@@ -273,3 +273,36 @@ def report_reconciliation(clean: DataFrame, daily: DataFrame, carrier: DataFrame
         & (F.col("CleanRows") == F.col("CarrierTotal"))
         & (F.col("CleanRows") == F.col("AirportTotal")),
     )
+
+
+def carrier_monthly_delay_trend(clean: DataFrame) -> DataFrame:
+    """Flights, mean arrival delay and late share per carrier name and month.
+
+    Rows without a year are left out, so each row sits on a calendar axis.
+    """
+    return (
+        clean.where(F.col("Year").isNotNull())
+        .groupBy("CarrierName", "Year", "Month")
+        .agg(
+            F.count(F.lit(1)).alias("Flights"),
+            F.avg("ArrDelay").alias("AvgArrDelay"),
+            (F.count_if(is_late()) / F.count(F.lit(1))).alias("LateShare"),
+        )
+    )
+
+
+def cancellation_rate_by_month(matched: DataFrame) -> DataFrame:
+    """Cancelled share of carrier-matched flight rows per calendar month.
+
+    Measured before the required-field rule, so cancelled flights without
+    an arrival delay count (the carrier report cannot see them).
+    """
+    return (
+        matched.where(F.col("Year").isNotNull() & F.col("Month").isNotNull())
+        .groupBy("Year", "Month")
+        .agg(
+            F.count(F.lit(1)).alias("Flights"),
+            F.count_if(F.col("Cancelled") == 1).alias("Cancelled"),
+        )
+        .withColumn("CancelShare", F.col("Cancelled") / F.col("Flights"))
+    )

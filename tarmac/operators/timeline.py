@@ -115,6 +115,33 @@ def tail_delay_propagation(current: DataFrame) -> DataFrame:
     )
 
 
+def delay_propagation_by_carrier(current: DataFrame, late_minutes: float = 15.0) -> DataFrame:
+    """How an aircraft's arrival delay carries into its next departure, per carrier.
+
+    Pairs come from the same (aircraft, day) ordering as
+    :func:`tail_delay_propagation`; only pairs with both delays known count.
+    ``Correlation`` is Pearson's between the previous arrival delay and the
+    departure delay, null when it is undefined (fewer than two pairs or a
+    constant side); the two means split pairs by whether the previous leg
+    arrived late. All statistics are partial aggregations per carrier.
+    """
+    w = Window.partitionBy("TailNum", "FlightDate").orderBy("CRSDepTime", "record_id")
+    pairs = _tail_days(current).select(
+        "UniqueCarrier",
+        F.col("DepDelay").cast("double").alias("dep"),
+        F.lag("ArrDelay").over(w).cast("double").alias("prev"),
+    ).where(present("dep") & present("prev"))
+    return pairs.groupBy("UniqueCarrier").agg(
+        F.count(F.lit(1)).alias("Pairs"),
+        F.when(
+            (F.count(F.lit(1)) > 1) & (F.stddev_pop("prev") > 0) & (F.stddev_pop("dep") > 0),
+            F.corr("prev", "dep"),
+        ).alias("Correlation"),
+        F.avg(F.when(F.col("prev") > late_minutes, F.col("dep"))).alias("DepDelayAfterLate"),
+        F.avg(F.when(F.col("prev") <= late_minutes, F.col("dep"))).alias("DepDelayAfterOnTime"),
+    )
+
+
 def tail_daily_rotation(current: DataFrame) -> DataFrame:
     """Legs, first origin, last destination and worst arrival delay per aircraft day.
 

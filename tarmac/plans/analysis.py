@@ -136,6 +136,20 @@ FROM cur WHERE TailNum IS NOT NULL AND FlightDate IS NOT NULL AND CRSDepTime IS
 GROUP BY TailNum, FlightDate
 """
 
+DELAY_PROPAGATION_BY_CARRIER_SQL = _CURRENT_SQL + """
+, t AS (
+  SELECT UniqueCarrier, CAST(DepDelay AS DOUBLE) AS dep,
+    CAST(lag(ArrDelay) OVER (PARTITION BY TailNum, FlightDate ORDER BY CRSDepTime, record_id) AS DOUBLE) AS prev
+  FROM cur WHERE TailNum IS NOT NULL AND FlightDate IS NOT NULL AND CRSDepTime IS NOT NULL
+)
+SELECT UniqueCarrier, count(*) AS Pairs,
+       CASE WHEN count(*) > 1 AND stddev_pop(prev) > 0 AND stddev_pop(dep) > 0 THEN corr(prev, dep) END AS Correlation,
+       avg(dep) FILTER (WHERE prev > 15) AS DepDelayAfterLate,
+       avg(dep) FILTER (WHERE prev <= 15) AS DepDelayAfterOnTime
+FROM t WHERE dep IS NOT NULL AND NOT isnan(dep) AND prev IS NOT NULL AND NOT isnan(prev)
+GROUP BY UniqueCarrier
+"""
+
 FEATURE_DRIFT_MONITOR_SQL = CLEAN_FLIGHTS_SQL + """
 , c AS (
   SELECT "Year", Month, "Year" * 12 + Month AS ym, CAST(floor(CRSDepTime / 100) AS INTEGER) AS h, count(*) AS n
@@ -199,6 +213,11 @@ def tail_daily_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.tail_daily_rotation(timeline.current_flights(read_flights(spark, data_dir)))
 
 
+def delay_propagation_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier: how previous-leg arrival delay carries into departure delay."""
+    return timeline.delay_propagation_by_carrier(timeline.current_flights(read_flights(spark, data_dir)))
+
+
 def route_network_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest legs from the busiest origin to every reachable airport."""
     flights = clean(spark, data_dir).where(F.col("Dest").isNotNull()).select("Origin", "Dest")

@@ -288,3 +288,39 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
         header = lines.first()[0]
         written.append((name, header, lines.count() - 1))
     return spark.createDataFrame(written, "report string, header string, data_rows bigint")
+
+
+CARRIER_MONTHLY_DELAY_TREND_SQL = CLEAN_FLIGHTS_SQL + """
+SELECT CarrierName, "Year", Month, count(*) AS Flights, avg(ArrDelay) AS AvgArrDelay,
+       count(*) FILTER (WHERE ArrDelay > 15) / count(*) AS LateShare
+FROM clean_flights WHERE "Year" IS NOT NULL GROUP BY CarrierName, "Year", Month
+"""
+
+CANCELLATION_RATE_BY_MONTH_SQL = r"""
+WITH m AS (
+  SELECT f."Year",
+    CASE WHEN regexp_full_match(trim(f.Month), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trunc(TRY_CAST(trim(f.Month) AS DOUBLE)) AS INTEGER) END AS Month,
+    CASE WHEN regexp_full_match(trim(f.Cancelled), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trunc(TRY_CAST(trim(f.Cancelled) AS DOUBLE)) AS INTEGER) END AS Cancelled
+  FROM flight_rows f JOIN carrier_lookup c ON f.UniqueCarrier = c.Code
+)
+SELECT "Year", Month, count(*) AS Flights, count(*) FILTER (WHERE Cancelled = 1) AS Cancelled,
+       count(*) FILTER (WHERE Cancelled = 1) / count(*) AS CancelShare
+FROM m WHERE "Year" IS NOT NULL AND Month IS NOT NULL GROUP BY "Year", Month
+"""
+
+
+def carrier_monthly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delay trend per carrier name, for per-airline trend lines."""
+    return reports.carrier_monthly_delay_trend(clean(spark, data_dir))
+
+
+def cancellation_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled share per month over every carrier-matched flight row."""
+    flights = read_flights(spark, data_dir).select(
+        "UniqueCarrier", "Year", lenient_int("Month").alias("Month"),
+        lenient_int("Cancelled").alias("Cancelled"),
+    )
+    matched = matched_carriers(flights, read_carriers(spark, data_dir), ["Year", "Month", "Cancelled"])
+    return reports.cancellation_rate_by_month(matched)

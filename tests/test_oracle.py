@@ -47,6 +47,10 @@ CASES = {
     "report_reconciliation": (reporting.report_reconciliation, reporting.REPORT_RECONCILIATION_SQL, 1e-9),
     "aircraft_age_delay": (reporting.aircraft_age_delay, reporting.AIRCRAFT_AGE_DELAY_SQL, 1e-9),
     "report_csv_export": (reporting.report_csv_export, reporting.REPORT_CSV_EXPORT_SQL, 1e-9),
+    "carrier_monthly_delay_trend": (reporting.carrier_monthly_delay_trend,
+                                    reporting.CARRIER_MONTHLY_DELAY_TREND_SQL, 1e-9),
+    "cancellation_rate_by_month": (reporting.cancellation_rate_by_month,
+                                   reporting.CANCELLATION_RATE_BY_MONTH_SQL, 1e-9),
     "delay_label": (modelling.labelled_clean_flights, modelling.LABELLED_CLEAN_FLIGHTS_SQL, 1e-9),
     "keyed_sample": (modelling.keyed_sample, modelling.KEYED_SAMPLE_SQL, 1e-9),
     "keyed_split": (modelling.keyed_split, modelling.KEYED_SPLIT_SQL, 1e-9),
@@ -67,6 +71,8 @@ CASES = {
     "tail_delay_propagation": (analysis.tail_delay_propagation, analysis.TAIL_DELAY_PROPAGATION_SQL, 1e-9),
     "tail_daily_rotation": (analysis.tail_daily_rotation, analysis.TAIL_DAILY_ROTATION_SQL, 1e-9),
     "flight_upsert_merge": (analysis.flight_upsert_merge, analysis.FLIGHT_UPSERT_MERGE_SQL, 1e-9),
+    "delay_propagation_by_carrier": (analysis.delay_propagation_by_carrier,
+                                     analysis.DELAY_PROPAGATION_BY_CARRIER_SQL, 1e-9),
 }
 
 FOLDERS = ["sf0.001"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
