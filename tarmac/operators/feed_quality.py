@@ -31,13 +31,17 @@ CAUSE_FIELDS = [
 ]
 
 
-def distinct_records(feed: DataFrame) -> DataFrame:
+def distinct_records(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record_id: copies of a redelivered record are identical.
 
-    ``dropDuplicates`` on the id aggregates with a map-side ``first``, so
-    a record delivered many times is collapsed before the shuffle.
+    Because copies are equal in every column, a plain ``distinct`` over the
+    needed columns (record_id included) is exact. It plans as a hash
+    aggregation with map-side de-duplication, so a record delivered many
+    times collapses before the shuffle, and only the projected columns move.
     """
-    return feed.dropDuplicates(["record_id"])
+    if columns is not None:
+        feed = feed.select("record_id", *[c for c in columns if c != "record_id"])
+    return feed.distinct()
 
 
 def keyed_versions(feed: DataFrame) -> DataFrame:
@@ -54,26 +58,32 @@ def keyed_versions(feed: DataFrame) -> DataFrame:
 def natural_key_conflicts(feed: DataFrame) -> DataFrame:
     """Flights delivered in more than one version (distinct record_ids).
 
-    ArrDelayChanged compares the raw texts, a null counting as one value.
-    Both distinct counts are planned by Spark as partial aggregations on
-    (key, value) first, so a key's rows are never gathered in one task.
+    The rows are hash-partitioned by the flight key once; the per-record
+    and per-key aggregations then run inside those partitions with no
+    further shuffle. A natural key holds a handful of versions, so no
+    partition is skewed by it. ArrDelayChanged compares the raw texts, a
+    null counting as one value: with nulls replaced by a marker no text can
+    hold, the key has more than one text exactly when min and max differ.
     """
-    # A marker no delivered text can hold, standing for a null text.
     null_text = F.lit("\u0000")
-    return (
+    per_record = (
         keyed_versions(feed)
-        .groupBy(*FLIGHT_KEY)
+        .select(*FLIGHT_KEY, "record_id", "received_at",
+                F.coalesce(F.col("ArrDelay"), null_text).alias("_text"))
+        .repartition(*FLIGHT_KEY)
+        .groupBy(*FLIGHT_KEY, "record_id")
+        .agg(F.min("received_at").alias("_first"), F.max("received_at").alias("_last"),
+             F.min("_text").alias("_text"))
+    )
+    return (
+        per_record.groupBy(*FLIGHT_KEY)
         .agg(
-            F.count_distinct("record_id").alias("Versions"),
-            F.min("received_at").alias("FirstReceived"),
-            F.max("received_at").alias("LastReceived"),
-            F.count_distinct(F.coalesce(F.col("ArrDelay"), null_text)).alias("_texts"),
+            F.count(F.lit(1)).alias("Versions"),
+            F.min("_first").alias("FirstReceived"),
+            F.max("_last").alias("LastReceived"),
+            (F.min("_text") != F.max("_text")).alias("ArrDelayChanged"),
         )
         .where(F.col("Versions") > 1)
-        .select(
-            *FLIGHT_KEY, "Versions", "FirstReceived", "LastReceived",
-            (F.col("_texts") > 1).alias("ArrDelayChanged"),
-        )
     )
 
 

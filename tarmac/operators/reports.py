@@ -59,6 +59,56 @@ def airport_departure_report(clean: DataFrame) -> DataFrame:
     )
 
 
+# grouping_id() of each report's grouping set over (FlightDate, CarrierName, Origin).
+_DAILY_GID, _CARRIER_GID, _AIRPORT_GID, _TOTAL_GID = 3, 5, 6, 7
+
+
+def delay_reports(clean: DataFrame, stored=None) -> dict[str, DataFrame]:
+    """The daily, carrier and airport reports (and the clean row count) in one pass.
+
+    One GROUPING SETS aggregation over the clean table computes every
+    group of the three reports plus the grand total, so the feed is scanned
+    and typed once instead of once per report; only partial aggregates are
+    shuffled. ``stored`` (optional) materialises the small aggregated
+    result, for example ``tarmac.session.checkpointed``, before the reports
+    are cut from it. Values equal those of the single-report functions.
+    """
+    agg = clean.groupingSets(
+        [["FlightDate"], ["CarrierName"], ["Origin"], []], "FlightDate", "CarrierName", "Origin"
+    ).agg(
+        F.grouping_id().alias("_gid"),
+        F.avg("DepDelay").alias("_dep"),
+        F.avg("ArrDelay").alias("_arr"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("Cancelled") == 1).alias("_cancelled"),
+    )
+    if stored is not None:
+        agg = stored(agg)
+
+    def part(gid: int) -> DataFrame:
+        return agg.where(F.col("_gid") == gid)
+
+    daily = part(_DAILY_GID).select(
+        "FlightDate",
+        round_half_away(F.col("_dep")).alias("AvgDepDelay"),
+        round_half_away(F.col("_arr")).alias("AvgArrDelay"),
+        F.col("_n").alias("TotalFlights"),
+    ).orderBy(F.col("FlightDate").asc_nulls_first())
+    carrier = part(_CARRIER_GID).select(
+        "CarrierName",
+        round_half_away(F.col("_arr")).alias("AvgArrDelay"),
+        F.col("_n").alias("TotalFlights"),
+        round_half_away(F.col("_cancelled") / F.col("_n") * 100).alias("CancelRate"),
+    ).orderBy(F.col("TotalFlights").desc(), F.col("CarrierName").asc())
+    airport = part(_AIRPORT_GID).select(
+        "Origin",
+        F.col("_n").alias("TotalDepartures"),
+        round_half_away(F.col("_dep")).alias("AvgDepDelay"),
+    ).orderBy(F.col("TotalDepartures").desc(), F.col("Origin").asc())
+    total = part(_TOTAL_GID).select(F.col("_n").alias("CleanRows"))
+    return {"daily": daily, "carrier": carrier, "airport": airport, "total": total}
+
+
 def true_cancel_rate(matched: DataFrame) -> DataFrame:
     """Cancellation percentage per carrier name before the required-field rule.
 
@@ -246,15 +296,16 @@ def aircraft_age_delay(clean: DataFrame, planes: DataFrame) -> DataFrame:
     )
 
 
-def report_reconciliation(clean: DataFrame, daily: DataFrame, carrier: DataFrame,
+def report_reconciliation(clean_count: DataFrame, daily: DataFrame, carrier: DataFrame,
                           airport: DataFrame) -> DataFrame:
     """One row checking that every report accounts for every clean flight.
 
-    The four totals come from one aggregation over a tagged union, so the
-    clean table is scanned once and no join is needed.
+    ``clean_count`` holds the clean row count in a column ``CleanRows`` (one
+    row). The four totals come from one aggregation over a tagged union, so
+    no join is needed.
     """
     tagged = (
-        clean.select(F.lit("clean").alias("part"), F.lit(1).cast("bigint").alias("n"))
+        clean_count.select(F.lit("clean").alias("part"), F.col("CleanRows").cast("bigint").alias("n"))
         .unionByName(daily.select(F.lit("daily").alias("part"), F.col("TotalFlights").alias("n")))
         .unionByName(carrier.select(F.lit("carrier").alias("part"), F.col("TotalFlights").alias("n")))
         .unionByName(airport.select(F.lit("airport").alias("part"), F.col("TotalDepartures").alias("n")))

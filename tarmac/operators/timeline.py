@@ -71,10 +71,11 @@ def on_time_streaks(clean: DataFrame, good_share: float = 0.8, late_minutes: flo
 def current_flights(feed: DataFrame) -> DataFrame:
     """The latest delivered version of each flight (by natural key).
 
-    Latest = largest received_at, ties to the larger record_id. Picked with
-    ``max`` over a struct in one aggregation with partial aggregation, so a
-    flight delivered many times never gathers in one task. Carries the
-    fields needed downstream and the number of distinct record ids.
+    Latest = largest received_at, ties to the larger record_id, picked with
+    ``max`` over a struct. The rows are hash-partitioned by the flight key
+    once, so the pick and the distinct count of record ids both run within
+    those partitions with no second shuffle; a natural key holds only a
+    handful of versions. Carries the fields needed downstream.
     """
     payload = F.struct(
         F.col("received_at"),
@@ -88,7 +89,7 @@ def current_flights(feed: DataFrame) -> DataFrame:
     )
     keyed = keyed_versions(
         feed.withColumn("_flight_date", flight_date("Year", "Month", "DayofMonth"))
-    )
+    ).repartition(*FLIGHT_KEY)
     latest = keyed.groupBy(*FLIGHT_KEY).agg(
         F.max(payload).alias("_v"), F.count_distinct("record_id").alias("versions")
     )

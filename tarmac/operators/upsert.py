@@ -76,7 +76,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     payload = F.struct(
         "received_at", "record_id", "ArrDelay", "DepDelay", "Cancelled"
     )
-    return versions.groupBy(*FLIGHT_KEY).agg(
+    return versions.repartition(*FLIGHT_KEY).groupBy(*FLIGHT_KEY).agg(
         F.max(payload).alias("_v"), F.count_distinct("record_id").alias("versions")
     ).select(
         *FLIGHT_KEY, "_v.record_id", "_v.received_at", "_v.ArrDelay", "_v.DepDelay",

@@ -226,31 +226,32 @@ def carrier_name_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.carrier_name_merge(read_carriers(spark, data_dir))
 
 
+def _records(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return feed_quality.distinct_records(read_flights(spark, data_dir), columns)
+
+
 def distinct_tails_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_quality.distinct_tails(feed_quality.distinct_records(read_flights(spark, data_dir)))
+    return feed_quality.distinct_tails(_records(spark, data_dir, ["UniqueCarrier", "TailNum"]))
 
 
 def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_quality.delay_cause_breakdown(
-        feed_quality.distinct_records(read_flights(spark, data_dir))
-    )
+    causes = [field for field, _ in feed_quality.CAUSE_FIELDS]
+    return feed_quality.delay_cause_breakdown(_records(spark, data_dir, ["UniqueCarrier", *causes]))
 
 
 def cancellation_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.cancellation_code_breakdown(
-        feed_quality.distinct_records(read_flights(spark, data_dir))
+        _records(spark, data_dir, ["UniqueCarrier", "Cancelled", "CancellationCode"])
     )
 
 
 def diverted_flights_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_quality.diverted_flights_report(
-        feed_quality.distinct_records(read_flights(spark, data_dir))
-    )
+    return feed_quality.diverted_flights_report(_records(spark, data_dir, ["Origin", "Diverted"]))
 
 
 def taxi_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.taxi_time_report(
-        feed_quality.distinct_records(read_flights(spark, data_dir))
+        _records(spark, data_dir, ["Origin", "Dest", "TaxiIn", "TaxiOut"])
     )
 
 

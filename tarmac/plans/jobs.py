@@ -120,9 +120,9 @@ def one_shot(spark: SparkSession, feed: DataFrame, carriers: DataFrame, root: st
     """
     clean = checkpointed(clean_flights(feed, carriers))
     clean_rows = clean.count()
-    write_parquet(reports.daily_delay_report(clean), f"{root}/reports/daily")
-    write_parquet(reports.carrier_delay_report(clean), f"{root}/reports/carrier")
-    write_parquet(reports.airport_departure_report(clean), f"{root}/reports/airport")
+    built = reports.delay_reports(clean, stored=checkpointed)
+    for name in ("daily", "carrier", "airport"):
+        write_parquet(built[name], f"{root}/reports/{name}")
     sample = checkpointed(delay_label(seeded_sample(clean, fraction, seed)))
     sample_rows = sample.count()
     train_part, test_part = sample.randomSplit([0.8, 0.2], seed=seed)

@@ -239,13 +239,15 @@ def true_cancel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean(spark, data_dir)
-    return reports.report_reconciliation(
-        c,
-        reports.daily_delay_report(c),
-        reports.carrier_delay_report(c),
-        reports.airport_departure_report(c),
-    )
+    """Check that the three reports account for every clean flight.
+
+    The reports and the clean row count come from one grouping-sets pass,
+    materialised once (a few thousand rows), so the feed is read once.
+    """
+    from tarmac.session import checkpointed
+
+    r = reports.delay_reports(clean(spark, data_dir), stored=checkpointed)
+    return reports.report_reconciliation(r["total"], r["daily"], r["carrier"], r["airport"])
 
 
 def aircraft_age_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,22 +270,19 @@ SELECT 'airport', 'Origin,TotalDepartures,AvgDepDelay', count(DISTINCT Origin) F
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three delay reports as one CSV file each, for dashboard tools.
 
-    Each report is computed from one stored clean table, written with a
-    header in its sort order (replacing earlier output), and checked by
-    reading the file back: the header line as written and the data rows.
+    The three reports come from one grouping-sets pass over the clean
+    table, materialised once; each is written with a header in its sort
+    order (replacing earlier output) and checked by reading the file back:
+    the header line as written and the data rows.
     """
-    from tarmac.session import fresh_dir
-    from tarmac.sources.sinks import store_and_reload, write_single_csv
+    from tarmac.session import checkpointed, fresh_dir
+    from tarmac.sources.sinks import write_single_csv
 
     root = fresh_dir(spark, "report_csv")
-    c = store_and_reload(clean(spark, data_dir), f"{root}/clean")
+    built = reports.delay_reports(clean(spark, data_dir), stored=checkpointed)
     written = []
-    for name, build in (
-        ("daily", reports.daily_delay_report),
-        ("carrier", reports.carrier_delay_report),
-        ("airport", reports.airport_departure_report),
-    ):
-        path = write_single_csv(build(c), f"{root}/{name}")
+    for name in ("daily", "carrier", "airport"):
+        path = write_single_csv(built[name], f"{root}/{name}")
         lines = spark.read.text(path)
         header = lines.first()[0]
         written.append((name, header, lines.count() - 1))

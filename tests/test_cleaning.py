@@ -98,13 +98,23 @@ def test_rounding_half_away_from_zero(spark):
 
 
 def test_report_counts_reconcile(spark):
-    c = _clean(spark)
+    built = reports.delay_reports(_clean(spark))
     row = reports.report_reconciliation(
-        c, reports.daily_delay_report(c), reports.carrier_delay_report(c),
-        reports.airport_departure_report(c)).collect()[0]
+        built["total"], built["daily"], built["carrier"], built["airport"]).collect()[0]
     assert row["Consistent"] and row["CleanRows"] == 5
 
 
+def test_one_pass_reports_equal_single_reports(spark, small_dir):
+    from tarmac.plans.common import clean
+
+    c = clean(spark, small_dir)
+    built = reports.delay_reports(c)
+    for name, single in (("daily", reports.daily_delay_report), ("carrier", reports.carrier_delay_report),
+                         ("airport", reports.airport_departure_report)):
+        assert [tuple(r) for r in built[name].collect()] == [tuple(r) for r in single(c).collect()]
+    assert built["total"].collect()[0]["CleanRows"] == c.count()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
