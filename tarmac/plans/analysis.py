@@ -235,14 +235,26 @@ def hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge the feed into a current-flights table one delivery batch at a time.
 
-    Whole delivery files form the batches (files are spread over ``batches``
-    groups by a hash of their name, so the order is not delivery order),
-    and the first batch is applied a second time at the end; the table
-    read back is the same as from a single in-order pass.
+    The feed is cut into ``batches`` consecutive delivery-time ranges (at
+    approximate quantiles of received_at). The ranges are merged newest
+    first, then the oldest range is applied a second time, so the run also
+    exercises out-of-order and repeated deliveries; the table read back
+    equals a single in-order pass over every row.
     """
     feed = read_flights(spark, data_dir)
     root = fresh_dir(spark, "current_flights")
-    group = F.pmod(F.hash("source_file"), F.lit(batches))
-    for b in list(range(batches)) + [0]:
-        upsert.merge_batch(spark, root, feed.where(group == b))
+    t = F.unix_micros("received_at")
+    cuts = sorted(set(feed.select(t.alias("t")).approxQuantile(
+        "t", [i / batches for i in range(1, batches)], 0.001)))
+    bounds = [None] + [int(c) for c in cuts] + [None]
+    ranges = []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (t >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (t < F.lit(hi))
+        ranges.append(feed.where(cond))
+    for batch in list(reversed(ranges)) + ranges[:1]:
+        upsert.merge_batch(spark, root, batch)
     return upsert.read_current(spark, root)

@@ -338,8 +338,12 @@ def stratified_carrier_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     The strata are the lookup's distinct codes, a dimension of a few dozen
     rows; the sample itself is a per-partition filter over the flights.
     """
-    codes = [r[0] for r in read_carriers(spark, data_dir).select("Code").distinct().collect()]
-    return stratified_sample(delay_label(clean(spark, data_dir)), codes, "CarrierCode")
+    codes = read_carriers(spark, data_dir).select("Code").distinct()
+    bound = 100_000
+    strata = [r[0] for r in codes.limit(bound + 1).collect()]
+    if len(strata) > bound:
+        raise ValueError(f"more than {bound} carrier codes; stratify with a key-hash sample instead")
+    return stratified_sample(delay_label(clean(spark, data_dir)), strata, "CarrierCode")
 
 
 def label_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
