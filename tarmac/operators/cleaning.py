@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.casts import lenient_float, lenient_int, present
+from tarmac.functions.casts import is_decimal_text, lenient_float, lenient_int, present
 from tarmac.functions.dates import flight_date
 from tarmac.session import bounded_broadcast
 
@@ -78,6 +78,24 @@ def required_ok() -> Column:
     return cond
 
 
+def required_text_ok() -> Column:
+    """The required-field rule tested on the feed's text, before conversion.
+
+    Equivalent to :func:`required_ok` on the converted row: a float field is
+    present exactly when its trimmed text is a decimal number (``NaN``, ``NA``
+    and junk are not), an integer field when that decimal also fits an int.
+    Testing the text lets the filter skip the float conversions, which the
+    projection then performs once for the rows that stay.
+    """
+    cond = None
+    for c in REQUIRED_TEXT:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    for c in REQUIRED_NUMBERS:
+        test = is_decimal_text(c) if c in FLOAT_FIELDS else lenient_int(c).isNotNull()
+        cond = cond & test
+    return cond
+
+
 def reject_reason() -> Column:
     """Name of the first required field that fails, null when the row passes."""
     expr = None
@@ -110,7 +128,7 @@ def clean_flights(feed: DataFrame, carriers: DataFrame, extra: list[str] | None
     plans as an inner broadcast hash join with no shuffle of the feed.
     """
     extra = list(extra or [])
-    typed = typed_flights(feed, extra).where(required_ok())
+    typed = typed_flights(feed.where(required_text_ok()), extra)
     names = bounded_broadcast(carrier_names(carriers))
     joined = typed.join(names, typed["UniqueCarrier"] == names["CarrierCode"], "inner")
     return joined.select(*CLEAN_COLUMNS, *extra)
