@@ -72,11 +72,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """Per flight key: the latest version and the count of distinct records."""
+    """Per flight key: the latest version and the count of distinct records.
+
+    The versions are range-partitioned by the flight key (year and month
+    first): the aggregation needs no further shuffle, a task holds a
+    contiguous run of flight days, so the partitioned write that follows
+    produces about one file per task rather than one per task and month,
+    and no task holds more than its share even when one day is busy.
+    """
     payload = F.struct(
         "received_at", "record_id", "ArrDelay", "DepDelay", "Cancelled"
     )
-    return versions.repartition(*FLIGHT_KEY).groupBy(*FLIGHT_KEY).agg(
+    return versions.repartitionByRange(*FLIGHT_KEY).groupBy(*FLIGHT_KEY).agg(
         F.max(payload).alias("_v"), F.count_distinct("record_id").alias("versions")
     ).select(
         *FLIGHT_KEY, "_v.record_id", "_v.received_at", "_v.ArrDelay", "_v.DepDelay",
@@ -111,7 +118,9 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> int:
     added = fresh.count()
     if added == 0:
         return 0
-    fresh.write.mode("append").partitionBy(*_MONTHS).parquet(versions_path)
+    fresh.repartitionByRange(*FLIGHT_KEY).write.mode("append").partitionBy(*_MONTHS).parquet(
+        versions_path
+    )
 
     touched = bounded_broadcast(fresh.select(*_MONTHS).distinct())
     log = spark.read.schema(VERSION_SCHEMA).parquet(versions_path)
