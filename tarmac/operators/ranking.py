@@ -21,7 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import bounded_broadcast
+from tarmac.session import bounded_broadcast, checkpointed
 
 # Distinct scores handled per range task when a global prefix sum is split.
 SCORES_PER_RANGE = 500_000
@@ -42,6 +42,9 @@ def _with_prefix_below(hist: DataFrame, by: list[str], values: list[str]) -> Dat
         w = Window.partitionBy(*by).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
         return hist.withColumns({f"{v}_below": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in values})
 
+    # Materialised once: the count below and the prefix sums then read the
+    # stored histogram instead of recomputing it from the scored rows.
+    hist = checkpointed(hist)
     n = hist.count()
     ranges = min(MAX_RANGES, max(1, math.ceil(n / SCORES_PER_RANGE)))
     if ranges == 1:
@@ -99,17 +102,20 @@ def average_precision(scored: DataFrame, score: str, label: str = "label") -> Da
     """Positives, Negatives and exact average precision (tied scores together).
 
     AP = sum over distinct thresholds t of pos(t) / P * precision(t), where
-    precision(t) counts every row with score >= t. The two class totals are
-    fetched first (two numbers); the sum itself stays distributed.
+    precision(t) counts every row with score >= t. The histogram of distinct
+    scores is materialised once; the two class totals (two numbers) are
+    read from it, and the sum itself stays distributed.
     """
     valid = scored.where(
         F.col(score).isNotNull() & ~F.isnan(F.col(score)) & F.col(label).isin(0.0, 1.0)
     )
-    totals = valid.agg(
-        F.count_if(F.col(label) == 1.0).alias("P"), F.count(F.lit(1)).alias("A")
+    hist = checkpointed(
+        score_histogram(valid, score, label, []).withColumn("_all", F.col("_pos") + F.col("_neg"))
+    )
+    totals = hist.agg(
+        F.coalesce(F.sum("_pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("_all"), F.lit(0)).alias("A")
     ).first()
     p_total, a_total = int(totals["P"]), int(totals["A"])
-    hist = score_histogram(valid, score, label, []).withColumn("_all", F.col("_pos") + F.col("_neg"))
     hist = _with_prefix_below(hist, [], ["_pos", "_all"])
     at_or_above_pos = F.lit(p_total) - F.col("_pos_below")
     at_or_above_all = F.lit(a_total) - F.col("_all_below")
