@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import bounded_broadcast
+from tarmac.session import bounded_broadcast, checkpointed
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str,
@@ -61,7 +61,7 @@ def approx_distinct_pairs(df: DataFrame, group: str, a: str, b: str, rsd: float
     so a small count is always exact.
     """
     pair = F.concat_ws("\u0001", F.col(a), F.col(b))
-    est = df.groupBy(group).agg(F.approx_count_distinct(pair, rsd).alias("_est"))
+    est = checkpointed(df.groupBy(group).agg(F.approx_count_distinct(pair, rsd).alias("_est")))
     small = est.where(F.col("_est") < 2 * exact_below).select(group)
     exact = (
         df.join(bounded_broadcast(small), group, "left_semi")

@@ -24,14 +24,14 @@ def route_edges(flights: DataFrame) -> DataFrame:
     )
 
 
-def busiest_origin(flights: DataFrame) -> str | None:
-    """The origin with the most flights, ties to the smallest code."""
+def busiest_origin(edges: DataFrame) -> str | None:
+    """The origin with the most flights (summed route weights), ties to the smallest code."""
     row = (
-        flights.groupBy("Origin").agg(F.count(F.lit(1)).alias("_n"))
-        .orderBy(F.col("_n").desc(), F.col("Origin").asc())
+        edges.groupBy("src").agg(F.sum("w").alias("_n"))
+        .orderBy(F.col("_n").desc(), F.col("src").asc())
         .first()
     )
-    return None if row is None else row["Origin"]
+    return None if row is None else row["src"]
 
 
 def hops_from(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:

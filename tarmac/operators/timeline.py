@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.casts import lenient_float, present
 from tarmac.functions.dates import departure_hour, flight_date
 from tarmac.operators.feed_quality import FLIGHT_KEY, keyed_versions
-from tarmac.session import bounded_broadcast
+from tarmac.session import bounded_broadcast, checkpointed
 
 
 def rolling_airport_delay(clean: DataFrame, days: int = 7) -> DataFrame:
@@ -204,12 +204,15 @@ def departure_hour_drift(clean: DataFrame, floor_share: float = 0.0001) -> DataF
     no month-by-hour grid is ever built.
     """
     rows = clean.where(F.col("Year").isNotNull()).withColumn("_ym", F.col("Year") * 12 + F.col("Month"))
-    counts = rows.groupBy("Year", "Month", "_ym", departure_hour("CRSDepTime").alias("_h")).agg(
-        F.count(F.lit(1)).alias("_n")
+    # One row per (month, hour): materialised once, read by every step below.
+    counts = checkpointed(
+        rows.groupBy("Year", "Month", "_ym", departure_hour("CRSDepTime").alias("_h")).agg(
+            F.count(F.lit(1)).alias("_n")
+        )
     )
     per_month = Window.partitionBy("_ym")
     shares = counts.withColumn("_p", F.col("_n") / F.sum("_n").over(per_month))
-    base_ym = rows.agg(F.min("_ym")).first()[0]
+    base_ym = counts.agg(F.min("_ym")).first()[0]
     eps = F.lit(floor_share)
 
     def term(p, q):

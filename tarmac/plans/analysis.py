@@ -11,7 +11,7 @@ from tarmac.operators import distribution, network, timeline, upsert
 from tarmac.plans.common import clean
 from tarmac.plans.feed import _float_sql, _int_sql, _DATE_SQL
 from tarmac.plans.reporting import CLEAN_FLIGHTS_SQL
-from tarmac.session import fresh_dir
+from tarmac.session import checkpointed, fresh_dir
 from tarmac.sources.feed import read_flights
 
 DELAY_QUANTILES_EXACT_SQL = CLEAN_FLIGHTS_SQL + """
@@ -221,15 +221,16 @@ def delay_propagation_by_carrier(spark: SparkSession, data_dir: str) -> DataFram
 def route_network_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest legs from the busiest origin to every reachable airport."""
     flights = clean(spark, data_dir).where(F.col("Dest").isNotNull()).select("Origin", "Dest")
-    hub = network.busiest_origin(flights)
+    edges = checkpointed(network.route_edges(flights))
+    hub = network.busiest_origin(edges)
     if hub is None:
         return spark.createDataFrame([], "Airport string, Hops int")
-    return network.hops_from(network.route_edges(flights), hub)
+    return network.hops_from(edges, hub)
 
 
 def hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = clean(spark, data_dir).where(F.col("Dest").isNotNull()).select("Origin", "Dest")
-    return network.pagerank(network.route_edges(flights))
+    return network.pagerank(checkpointed(network.route_edges(flights)))
 
 
 def flight_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

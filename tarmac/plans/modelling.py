@@ -361,7 +361,7 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     value and side in one aggregation; a value is unseen when it has no
     training rows. Shared records are ids holding rows on both sides.
     """
-    rows = keyed_labelled(spark, data_dir)
+    rows = checkpointed(keyed_labelled(spark, data_dir))
     stacked = rows.select(
         "record_id", "side",
         F.explode(F.array(
@@ -401,7 +401,8 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     vals = train_rows.select(F.lit("CarrierCode").alias("ColumnName"), F.col("CarrierCode").alias("Value")).unionByName(
         train_rows.select(F.lit("Origin").alias("ColumnName"), F.col("Origin").alias("Value"))
     )
-    counted = vals.groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("Rows"))
+    # One row per (column, value), null included: materialised once.
+    counted = checkpointed(vals.groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("Rows")))
     known = counted.where(F.col("Value").isNotNull())
     w = Window.partitionBy("ColumnName").orderBy(F.col("Rows").desc(), F.col("Value").asc())
     ranked = known.select(
@@ -409,8 +410,8 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sizes = known.groupBy("ColumnName").agg(F.count(F.lit(1)).cast("double").alias("Index"))
     nulls = (
-        vals.groupBy("ColumnName")
-        .agg(F.count_if(F.col("Value").isNull()).alias("Rows"))
+        counted.groupBy("ColumnName")
+        .agg(F.coalesce(F.sum(F.when(F.col("Value").isNull(), F.col("Rows"))), F.lit(0)).alias("Rows"))
         .join(sizes, "ColumnName", "left")
         .select("ColumnName", F.lit(None).cast("string").alias("Value"),
                 F.coalesce(F.col("Index"), F.lit(0.0)).alias("Index"), "Rows")
