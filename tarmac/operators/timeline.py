@@ -44,7 +44,9 @@ def on_time_streaks(clean: DataFrame, good_share: float = 0.8, late_minutes: flo
     that day arrived within ``late_minutes``. Consecutive good days share
     ``day number - rank among good days`` (gaps and islands).
     """
-    days = (
+    # One row per carrier and day, materialised once: both the streaks and
+    # the list of carriers are read from it.
+    days = checkpointed(
         clean.where(F.col("FlightDate").isNotNull())
         .groupBy("CarrierCode", "FlightDate")
         .agg((F.count_if(F.col("ArrDelay") <= late_minutes) / F.count(F.lit(1))).alias("_share"))
