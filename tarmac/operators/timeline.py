@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.casts import lenient_float, present
 from tarmac.functions.dates import departure_hour, flight_date
 from tarmac.operators.feed_quality import FLIGHT_KEY, keyed_versions
+from tarmac.operators.sequence import HOT_GROUP_ROWS, with_previous
 from tarmac.session import bounded_broadcast, checkpointed
 
 
@@ -104,21 +105,30 @@ def _tail_days(current: DataFrame) -> DataFrame:
     )
 
 
-def tail_delay_propagation(current: DataFrame) -> DataFrame:
-    """Each flight paired with the same aircraft's previous flight that day."""
-    w = Window.partitionBy("TailNum", "FlightDate").orderBy("CRSDepTime", "record_id")
-    paired = _tail_days(current).select(
+_AIRCRAFT_DAY = ["TailNum", "FlightDate"]
+_LEG_ORDER = ["CRSDepTime", "record_id"]
+
+
+def tail_delay_propagation(current: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Each flight paired with the same aircraft's previous flight that day.
+
+    An aircraft day is a handful of legs, but a placeholder tail number can
+    gather many flights; such hot days are split across tasks (see
+    :mod:`tarmac.operators.sequence`).
+    """
+    # Materialised once: the group sizes and the pairing both read it.
+    legs = checkpointed(_tail_days(current).select(*_AIRCRAFT_DAY, *_LEG_ORDER, "ArrDelay", "DepDelay"))
+    paired = with_previous(legs, _AIRCRAFT_DAY, _LEG_ORDER, ["record_id", "ArrDelay"], hot_rows=hot_rows)
+    return paired.where(F.col("prev_record_id").isNotNull()).select(
         "record_id",
+        F.col("prev_record_id").alias("PrevRecordId"),
+        F.col("prev_ArrDelay").alias("PrevArrDelay"),
         "DepDelay",
-        F.lag("record_id").over(w).alias("PrevRecordId"),
-        F.lag("ArrDelay").over(w).alias("PrevArrDelay"),
-    )
-    return paired.where(F.col("PrevRecordId").isNotNull()).select(
-        "record_id", "PrevRecordId", "PrevArrDelay", "DepDelay"
     )
 
 
-def delay_propagation_by_carrier(current: DataFrame, late_minutes: float = 15.0) -> DataFrame:
+def delay_propagation_by_carrier(current: DataFrame, late_minutes: float = 15.0,
+                                 hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """How an aircraft's arrival delay carries into its next departure, per carrier.
 
     Pairs come from the same (aircraft, day) ordering as
@@ -128,11 +138,14 @@ def delay_propagation_by_carrier(current: DataFrame, late_minutes: float = 15.0)
     constant side); the two means split pairs by whether the previous leg
     arrived late. All statistics are partial aggregations per carrier.
     """
-    w = Window.partitionBy("TailNum", "FlightDate").orderBy("CRSDepTime", "record_id")
-    pairs = _tail_days(current).select(
+    legs = checkpointed(
+        _tail_days(current).select(*_AIRCRAFT_DAY, *_LEG_ORDER, "UniqueCarrier", "ArrDelay", "DepDelay")
+    )
+    paired = with_previous(legs, _AIRCRAFT_DAY, _LEG_ORDER, ["ArrDelay"], hot_rows=hot_rows)
+    pairs = paired.select(
         "UniqueCarrier",
         F.col("DepDelay").cast("double").alias("dep"),
-        F.lag("ArrDelay").over(w).cast("double").alias("prev"),
+        F.col("prev_ArrDelay").cast("double").alias("prev"),
     ).where(present("dep") & present("prev"))
     return pairs.groupBy("UniqueCarrier").agg(
         F.count(F.lit(1)).alias("Pairs"),

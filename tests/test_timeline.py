@@ -75,3 +75,21 @@ def test_current_flight_is_latest_delivery(spark):
     ]
     cur = timeline.current_flights(make_feed(spark, rows)).collect()
     assert len(cur) == 1 and cur[0]["ArrDelay"] == 45.0 and cur[0]["versions"] == 3
+
+
+def test_hot_aircraft_days_split_across_tasks_give_the_same_pairs(spark):
+    rnd = random.Random(8)
+    # Made-up legs: one placeholder tail flies a large share of each day.
+    rows = []
+    for i in range(300):
+        tail = "0" if i % 3 else f"N{i % 7}"
+        rows.append(dict(TailNum=tail, CRSDepTime=str(rnd.choice([600, 900, 1200, 1500])),
+                         FlightNum=i, DayofMonth=str(1 + i % 2), ArrDelay=str(rnd.randint(-10, 90)),
+                         DepDelay=str(rnd.randint(-5, 60))))
+    current = timeline.current_flights(make_feed(spark, rows))
+    window = sorted(tuple(r) for r in timeline.tail_delay_propagation(current).collect())
+    split = sorted(tuple(r) for r in timeline.tail_delay_propagation(current, hot_rows=5).collect())
+    assert split == window and len(window) > 250
+    a = sorted(tuple(r) for r in timeline.delay_propagation_by_carrier(current).collect())
+    b = sorted(tuple(r) for r in timeline.delay_propagation_by_carrier(current, hot_rows=5).collect())
+    assert len(a) == len(b) and all(x[:2] == y[:2] for x, y in zip(a, b))
