@@ -58,22 +58,19 @@ def keyed_versions(feed: DataFrame) -> DataFrame:
 def natural_key_conflicts(feed: DataFrame) -> DataFrame:
     """Flights delivered in more than one version (distinct record_ids).
 
-    The rows are hash-partitioned by the flight key once; the per-record
-    and per-key aggregations then run inside those partitions with no
-    further shuffle. A natural key holds a handful of versions, so no
-    partition is skewed by it. ArrDelayChanged compares the raw texts, a
-    null counting as one value: with nulls replaced by a marker no text can
-    hold, the key has more than one text exactly when min and max differ.
+    Two aggregations, each with map-side partial aggregation: the first per
+    (key, record_id) collapses copies and spreads even a very busy key over
+    many tasks, the second per key only receives one partial row per task.
+    ArrDelayChanged compares the raw texts, a null counting as one value:
+    with nulls replaced by a marker no text can hold, the key has more than
+    one text exactly when the smallest and largest differ.
     """
     null_text = F.lit("\u0000")
     per_record = (
         keyed_versions(feed)
-        .select(*FLIGHT_KEY, "record_id", "received_at",
-                F.coalesce(F.col("ArrDelay"), null_text).alias("_text"))
-        .repartition(*FLIGHT_KEY)
         .groupBy(*FLIGHT_KEY, "record_id")
         .agg(F.min("received_at").alias("_first"), F.max("received_at").alias("_last"),
-             F.min("_text").alias("_text"))
+             F.min(F.coalesce(F.col("ArrDelay"), null_text)).alias("_text"))
     )
     return (
         per_record.groupBy(*FLIGHT_KEY)

@@ -75,10 +75,11 @@ def current_flights(feed: DataFrame) -> DataFrame:
     """The latest delivered version of each flight (by natural key).
 
     Latest = largest received_at, ties to the larger record_id, picked with
-    ``max`` over a struct. The rows are hash-partitioned by the flight key
-    once, so the pick and the distinct count of record ids both run within
-    those partitions with no second shuffle; a natural key holds only a
-    handful of versions. Carries the fields needed downstream.
+    ``max`` over a struct. Spark plans the pick and the distinct count of
+    record ids as partial aggregations on (key, record_id) and then on the
+    key, so copies collapse before the shuffle and even a key shared by
+    very many records is spread over many tasks first. Carries the fields
+    needed downstream.
     """
     payload = F.struct(
         F.col("received_at"),
@@ -92,7 +93,7 @@ def current_flights(feed: DataFrame) -> DataFrame:
     )
     keyed = keyed_versions(
         feed.withColumn("_flight_date", flight_date("Year", "Month", "DayofMonth"))
-    ).repartition(*FLIGHT_KEY)
+    )
     latest = keyed.groupBy(*FLIGHT_KEY).agg(
         F.max(payload).alias("_v"), F.count_distinct("record_id").alias("versions")
     )

@@ -74,16 +74,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Per flight key: the latest version and the count of distinct records.
 
-    The versions are range-partitioned by the flight key (year and month
-    first): the aggregation needs no further shuffle, a task holds a
-    contiguous run of flight days, so the partitioned write that follows
-    produces about one file per task rather than one per task and month,
-    and no task holds more than its share even when one day is busy.
+    Partial aggregations on (key, record_id) then on the key: even a key
+    shared by very many records is spread over many tasks before it meets
+    in one row.
     """
     payload = F.struct(
         "received_at", "record_id", "ArrDelay", "DepDelay", "Cancelled"
     )
-    return versions.repartitionByRange(*FLIGHT_KEY).groupBy(*FLIGHT_KEY).agg(
+    return versions.groupBy(*FLIGHT_KEY).agg(
         F.max(payload).alias("_v"), F.count_distinct("record_id").alias("versions")
     ).select(
         *FLIGHT_KEY, "_v.record_id", "_v.received_at", "_v.ArrDelay", "_v.DepDelay",
@@ -125,8 +123,11 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> int:
     touched = bounded_broadcast(fresh.select(*_MONTHS).distinct())
     log = spark.read.schema(VERSION_SCHEMA).parquet(versions_path)
     rebuilt = latest_versions(log.join(touched, _MONTHS, "left_semi"))
+    # One row per key now: range partitioning by the key keeps each task on
+    # a contiguous run of flight days, so it writes one or two month folders.
     (
         rebuilt.select(*CURRENT_COLUMNS)
+        .repartitionByRange(*FLIGHT_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*_MONTHS)
