@@ -28,7 +28,7 @@ from tarmac.plans.reporting import CLEAN_FLIGHTS_SQL
 from tarmac.session import checkpointed, fresh_dir
 from tarmac.sources.feed import read_carriers, read_flights
 
-_STAGES: dict[tuple[str, str], dict[str, str]] = {}
+_STAGES: dict[tuple[str, str], dict] = {}
 
 _KEYED_SQL = CLEAN_FLIGHTS_SQL + """
 , labelled AS (
