@@ -134,3 +134,16 @@ def test_no_python_udfs_in_report_plans(spark, small_dir):
               analysis.delay_quantiles_exact, analysis.rolling_7day_airport_delay):
         plan = _plan(q(spark, small_dir))
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_edge_cases_hold_with_ansi_off(spark):
+    key = "spark.sql.ansi.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        c = _clean(spark)
+        assert sorted(r["record_id"] for r in c.collect()) == [1, 2, 5, 6, 11]
+        got = [tuple(r) for r in reports.carrier_delay_report(c).collect()]
+        assert got == [("Beta Air", 11.67, 3, 33.33), ("Alpha Air", 15.5, 2, 0.0)]
+    finally:
+        spark.conf.set(key, before)
