@@ -209,3 +209,22 @@ def taxi_time_report(records: DataFrame) -> DataFrame:
         F.count("in_").alias("Arrivals"),
         F.avg("in_").alias("AvgTaxiIn"),
     )
+
+
+def taxi_out_congestion(records: DataFrame) -> DataFrame:
+    """Departures and mean taxi-out time per origin and scheduled departure hour.
+
+    Shows when a hub's departure queue builds up during the day. Rows need
+    an origin, a readable scheduled departure time and a taxi-out time.
+    """
+    from tarmac.functions.dates import departure_hour
+
+    taxi_out = lenient_float("TaxiOut").cast("double")
+    hour = departure_hour(lenient_float("CRSDepTime"))
+    rows = records.select("Origin", hour.alias("DepHour"), taxi_out.alias("_out")).where(
+        F.col("Origin").isNotNull() & F.col("DepHour").isNotNull() & F.col("_out").isNotNull()
+        & ~F.isnan("_out")
+    )
+    return rows.groupBy("Origin", "DepHour").agg(
+        F.count(F.lit(1)).alias("Departures"), F.avg("_out").alias("AvgTaxiOut")
+    )

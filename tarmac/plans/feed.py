@@ -125,6 +125,18 @@ SELECT Airport, count(o) AS Departures, avg(o) AS AvgTaxiOut, count(i) AS Arriva
 FROM u GROUP BY Airport
 """
 
+TAXI_OUT_CONGESTION_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM flight_rows),
+t AS (
+  SELECT Origin, CAST(floor({_float_sql('CRSDepTime')} / 100) AS INTEGER) AS DepHour,
+         CAST({_float_sql('TaxiOut')} AS DOUBLE) AS o
+  FROM r
+)
+SELECT Origin, DepHour, count(*) AS Departures, avg(o) AS AvgTaxiOut
+FROM t WHERE Origin IS NOT NULL AND DepHour IS NOT NULL AND o IS NOT NULL AND NOT isnan(o)
+GROUP BY Origin, DepHour
+"""
+
 LATE_DELIVERY_AUDIT_SQL = f"""
 WITH t AS (
   SELECT source_file,
@@ -255,6 +267,13 @@ def taxi_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def taxi_out_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean taxi-out per origin and scheduled hour, from distinct delivered records."""
+    return feed_quality.taxi_out_congestion(
+        _records(spark, data_dir, ["Origin", "CRSDepTime", "TaxiOut"])
+    )
+
+
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.column_quality_profile(read_flights(spark, data_dir))
 
