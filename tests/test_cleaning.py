@@ -147,3 +147,13 @@ def test_edge_cases_hold_with_ansi_off(spark):
         assert got == [("Beta Air", 11.67, 3, 33.33), ("Alpha Air", 15.5, 2, 0.0)]
     finally:
         spark.conf.set(key, before)
+
+
+def test_prepare_stage_plan_has_no_shuffle_and_prunes_columns(spark, small_dir):
+    from tarmac.operators.sampling import delay_label, seeded_sample
+    from tarmac.sources.feed import read_carriers, read_flights
+
+    df = delay_label(seeded_sample(clean_flights(read_flights(spark, small_dir), read_carriers(spark, small_dir))))
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert "TaxiIn" not in plan and "source_file" not in plan
