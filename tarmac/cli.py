@@ -5,6 +5,7 @@
     spark-submit tarmac/cli.py evaluate --model MODEL --test TEST --metrics METRICS
     spark-submit tarmac/cli.py one-shot --flights F --carriers C --out ROOT
     spark-submit tarmac/cli.py reports  --flights F --carriers C --out ROOT
+    spark-submit tarmac/cli.py ingest   --flights F --out ROOT
 
 (or ``python -m tarmac.cli ...`` for a local session).
 
@@ -41,6 +42,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         p.add_argument("--csv", action="store_true", help="read inputs as CSV folders")
         p.add_argument("--fraction", type=float, default=0.1)
         p.add_argument("--seed", type=int, default=42)
+    p = sub.add_parser("ingest")
+    p.add_argument("--flights", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--csv", action="store_true", help="read the input as a CSV folder")
     p = sub.add_parser("train")
     p.add_argument("--labelled", required=True)
     p.add_argument("--test", required=True)
@@ -73,6 +78,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             for name in ("daily", "carrier", "airport"):
                 write_single_csv(built[name], f"{args.out}/{name}")
         return 0
+    if args.command == "ingest":
+        from tarmac.operators.ingest import ingest_feed
+
+        typed, rejected = ingest_feed(_read(spark, args.flights, args.csv, lookup=False), args.out)
+        print(f"typed rows: {typed}\nrejected rows: {rejected}")
+        return 0
     if args.command == "train":
         summary = jobs.train(spark, args.labelled, args.test, args.model, args.seed)
         print(summary)

@@ -43,3 +43,16 @@ def test_stages_from_csv(spark, small_dir):
     reports = os.path.join(work, "reports")
     assert cli.main(["reports", "--flights", flights, "--carriers", carriers, "--out", reports], spark) == 0
     assert spark.read.csv(os.path.join(reports, "carrier"), header=True).count() > 0
+
+
+def test_ingest_splits_typed_and_rejected(spark):
+    work = tempfile.mkdtemp(prefix="tarmac-cli-")
+    flights, _ = _write_inputs(work, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    out = os.path.join(work, "ingested")
+    assert cli.main(["ingest", "--flights", flights, "--out", out], spark) == 0
+    typed = spark.read.parquet(os.path.join(out, "tagged", "accepted=typed"))
+    rejected = spark.read.parquet(os.path.join(out, "tagged", "accepted=rejected"))
+    total = spark.read.csv(flights, header=True).count()
+    assert typed.count() + rejected.count() == total
+    assert typed.where("reject_reason IS NOT NULL").count() == 0
+    assert rejected.where("reject_reason IS NULL").count() == 0
