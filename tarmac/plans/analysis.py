@@ -173,43 +173,52 @@ FROM months m
 
 
 def delay_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of arrival delay per carrier code."""
     return distribution.exact_quantiles(
         clean(spark, data_dir), "CarrierCode", "ArrDelay", {"P50": 0.5, "P90": 0.9}
     )
 
 
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of arrival delay per carrier code."""
     return distribution.approx_quantiles(
         clean(spark, data_dir), "CarrierCode", "ArrDelay", {"P50": 0.5, "P90": 0.9}
     )
 
 
 def distinct_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct directed routes per carrier code (exact when small)."""
     flights = clean(spark, data_dir).where(F.col("Dest").isNotNull())
     return distribution.approx_distinct_pairs(flights, "CarrierCode", "Origin", "Dest")
 
 
 def rolling_7day_airport_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing flights and mean arrival delay per origin and date."""
     return timeline.rolling_airport_delay(clean(spark, data_dir), days=7)
 
 
 def on_time_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive good on-time days per carrier code."""
     return timeline.on_time_streaks(clean(spark, data_dir))
 
 
 def route_delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights more than three deviations above their route mean arrival delay."""
     return timeline.route_delay_outliers(clean(spark, data_dir))
 
 
 def feature_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly drift of the departure-hour mix against the first month (PSI)."""
     return timeline.departure_hour_drift(clean(spark, data_dir))
 
 
 def tail_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight paired with the same aircraft's previous flight that day."""
     return timeline.tail_delay_propagation(timeline.current_flights(read_flights(spark, data_dir)))
 
 
 def tail_daily_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft day: legs, first origin, last destination, worst delay."""
     return timeline.tail_daily_rotation(timeline.current_flights(read_flights(spark, data_dir)))
 
 
@@ -229,6 +238,7 @@ def route_network_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports ranked by flight-weighted PageRank with damping 0.85."""
     flights = clean(spark, data_dir).where(F.col("Dest").isNotNull()).select("Origin", "Dest")
     return network.pagerank(checkpointed(network.route_edges(flights)))
 

@@ -206,14 +206,17 @@ def flight_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_lookup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier lookup with Code and Description renamed, values kept exactly."""
     return cleaning.carrier_names(read_carriers(spark, data_dir))
 
 
 def carrier_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight rows with their carrier names; unknown codes kept with null names."""
     return cleaning.carrier_enrich(read_flights(spark, data_dir), read_carriers(spark, data_dir))
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean flight table: matched carriers, converted fields, required fields present."""
     return clean(spark, data_dir)
 
 
@@ -227,14 +230,17 @@ def unknown_carrier_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivered record: byte-identical redeliveries removed."""
     return feed_quality.distinct_records(read_flights(spark, data_dir))
 
 
 def airport_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean flights with origin and destination airport names and states."""
     return cleaning.airport_enrich(clean(spark, data_dir), read_airports(spark, data_dir))
 
 
 def carrier_name_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier name, the codes that share it (names that merge carriers)."""
     return feed_quality.carrier_name_merge(read_carriers(spark, data_dir))
 
 
@@ -243,25 +249,30 @@ def _records(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFram
 
 
 def distinct_tails_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and exact distinct tail numbers per carrier code."""
     return feed_quality.distinct_tails(_records(spark, data_dir, ["UniqueCarrier", "TailNum"]))
 
 
 def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total delay minutes per cause and carrier code."""
     causes = [field for field, _ in feed_quality.CAUSE_FIELDS]
     return feed_quality.delay_cause_breakdown(_records(spark, data_dir, ["UniqueCarrier", *causes]))
 
 
 def cancellation_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled flights per carrier code and reason, with shares."""
     return feed_quality.cancellation_code_breakdown(
         _records(spark, data_dir, ["UniqueCarrier", "Cancelled", "CancellationCode"])
     )
 
 
 def diverted_flights_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diverted flights and share per origin airport."""
     return feed_quality.diverted_flights_report(_records(spark, data_dir, ["Origin", "Diverted"]))
 
 
 def taxi_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean taxi-out per departure airport and taxi-in per arrival airport."""
     return feed_quality.taxi_time_report(
         _records(spark, data_dir, ["Origin", "Dest", "TaxiIn", "TaxiOut"])
     )
@@ -275,14 +286,17 @@ def taxi_out_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, NA tokens, padding, NaN and unreadable values per text number field."""
     return feed_quality.column_quality_profile(read_flights(spark, data_dir))
 
 
 def late_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file, records arriving two or more months after the flight month."""
     return feed_quality.late_delivery_audit(read_flights(spark, data_dir))
 
 
 def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights delivered in more than one version, and whether the delay changed."""
     return feed_quality.natural_key_conflicts(read_flights(spark, data_dir))
 
 

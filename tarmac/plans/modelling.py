@@ -247,10 +247,12 @@ def score_all_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probabilities against observed late shares in ten bins."""
     return ranking.calibration(batch_score(spark, data_dir))
 
 
 def confusion_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, accuracy, precision and recall of the model's predictions."""
     scored = batch_score(spark, data_dir)
     return ranking.confusion(scored, (F.col("probability") > 0.5).cast("int"))
 
@@ -298,6 +300,7 @@ def _load_in_own_scope(path: str):
 
 
 def one_shot_delay_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, report, sample, split, fit, save and score in one session."""
     return jobs.one_shot(
         spark, read_flights(spark, data_dir), read_carriers(spark, data_dir),
         fresh_dir(spark, "one_shot"),
@@ -308,6 +311,7 @@ def one_shot_delay_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean flights projected to the model's columns with the late label."""
     return delay_label(clean(spark, data_dir))
 
 
@@ -317,18 +321,22 @@ def keyed_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 10% sample of labelled clean flights by record-id hash."""
     return keyed_sample_rows(delay_label(clean(spark, data_dir), keep_id=True))
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test sides of the keyed sample by a second record-id hash."""
     return keyed_labelled(spark, data_dir).select("record_id", "side", "label")
 
 
 def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10% Bernoulli sample of labelled clean flights, seed 42."""
     return seeded_sample_rows(delay_label(clean(spark, data_dir)))
 
 
 def seeded_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded sample split 80/20 into train and test sides, seed 42."""
     return seeded_split_rows(seeded_sample(spark, data_dir))
 
 
@@ -347,6 +355,7 @@ def stratified_carrier_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and late labels on each side of the keyed split."""
     return keyed_labelled(spark, data_dir).groupBy("side").agg(
         F.count(F.lit(1)).alias("Rows"),
         F.count_if(F.col("label") == 1.0).alias("Positives"),
@@ -511,22 +520,27 @@ def _departure_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departure_delay_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUROC of departure delay as a late-arrival score."""
     return ranking.exact_auroc(_departure_scored(spark, data_dir), "score")
 
 
 def per_carrier_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUROC of departure delay as a late-arrival score, per carrier name."""
     return ranking.exact_auroc(_departure_scored(spark, data_dir), "score", by=["CarrierName"])
 
 
 def precision_recall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact average precision of departure delay as a late-arrival score."""
     return ranking.average_precision(_departure_scored(spark, data_dir), "score")
 
 
 def binned_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUROC of departure delay from at most 1,000 score thresholds."""
     return ranking.binned_auroc(_departure_scored(spark, data_dir), "score")
 
 
 def departure_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the rule 'departed more than 15 minutes late'."""
     return ranking.confusion(
         _departure_scored(spark, data_dir), (F.col("score") > 15).cast("int")
     )

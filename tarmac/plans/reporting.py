@@ -190,42 +190,52 @@ def airport_departure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean arrival delay and late share per directed route."""
     return reports.route_delay_report(clean(spark, data_dir))
 
 
 def top_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 routes with the highest mean arrival delay (30 flights or more)."""
     return reports.top_delayed_routes(clean(spark, data_dir))
 
 
 def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean delays and late share per scheduled departure hour."""
     return reports.hourly_delay_profile(clean(spark, data_dir))
 
 
 def day_of_week_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean arrival delay and late share per weekday (1 = Monday)."""
     return reports.day_of_week_report(clean(spark, data_dir))
 
 
 def monthly_ontime_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time share per carrier code, year and month."""
     return reports.monthly_ontime_rate(clean(spark, data_dir))
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per 15-minute arrival-delay bin."""
     return reports.delay_histogram(clean(spark, data_dir))
 
 
 def carrier_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier code's share of each origin airport's departures."""
     return reports.carrier_market_share(clean(spark, data_dir))
 
 
 def carrier_origin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and mean arrival delay per carrier name and origin, with subtotals."""
     return reports.carrier_origin_rollup(clean(spark, data_dir))
 
 
 def monthly_carrier_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per carrier name with one column per calendar month."""
     return reports.monthly_carrier_pivot(clean(spark, data_dir))
 
 
 def carrier_month_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier names ranked within each month by mean arrival delay."""
     return reports.carrier_month_rank(clean(spark, data_dir))
 
 
