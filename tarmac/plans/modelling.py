@@ -193,8 +193,12 @@ QUALITY_GATE_SQL = DEPARTURE_DELAY_AUROC_SQL.replace(
 # ---------------------------------------------------------------- stages
 
 
-def staged(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Run (once per application and folder) prepare and train; return paths."""
+def staged(spark: SparkSession, data_dir: str) -> dict:
+    """Run (once per application and folder) prepare and train.
+
+    Returns the stored paths (labelled sample, test part, model, metrics)
+    and the training summary.
+    """
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _STAGES:
         root = fresh_dir(spark, "delay_model")
@@ -296,6 +300,7 @@ def model_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_in_own_scope(path: str):
+    """Load the saved model afresh, sharing no object with the fitted one."""
     return pipeline.load(path)
 
 
