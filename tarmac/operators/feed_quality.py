@@ -228,3 +228,19 @@ def taxi_out_congestion(records: DataFrame) -> DataFrame:
     return rows.groupBy("Origin", "DepHour").agg(
         F.count(F.lit(1)).alias("Departures"), F.avg("_out").alias("AvgTaxiOut")
     )
+
+
+def diversion_destinations(records: DataFrame) -> DataFrame:
+    """Diverted flights and share per planned destination and carrier code.
+
+    Shows which destinations and carriers lose flights to diversions. A null
+    destination forms its own group; codes are compared exactly.
+    """
+    return (
+        records.groupBy("Dest", "UniqueCarrier")
+        .agg(
+            F.count(F.lit(1)).alias("Flights"),
+            F.count_if(F.col("Diverted") == 1).alias("Diverted"),
+        )
+        .withColumn("DivertedShare", F.col("Diverted") / F.col("Flights"))
+    )

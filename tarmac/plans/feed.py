@@ -137,6 +137,12 @@ FROM t WHERE Origin IS NOT NULL AND DepHour IS NOT NULL AND o IS NOT NULL AND NO
 GROUP BY Origin, DepHour
 """
 
+DIVERSION_DESTINATIONS_SQL = """
+SELECT Dest, UniqueCarrier, count(*) AS Flights, count(*) FILTER (WHERE Diverted = 1) AS Diverted,
+       count(*) FILTER (WHERE Diverted = 1) / count(*) AS DivertedShare
+FROM (SELECT DISTINCT * FROM flight_rows) GROUP BY Dest, UniqueCarrier
+"""
+
 LATE_DELIVERY_AUDIT_SQL = f"""
 WITH t AS (
   SELECT source_file,
@@ -285,6 +291,13 @@ def taxi_out_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def diversion_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diverted flights and share per planned destination and carrier code."""
+    return feed_quality.diversion_destinations(
+        _records(spark, data_dir, ["Dest", "UniqueCarrier", "Diverted"])
+    )
+
+
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, NA tokens, padding, NaN and unreadable values per text number field."""
     return feed_quality.column_quality_profile(read_flights(spark, data_dir))

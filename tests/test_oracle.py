@@ -28,6 +28,7 @@ CASES = {
     "diverted_flights_report": (feed.diverted_flights_report, feed.DIVERTED_FLIGHTS_REPORT_SQL, 1e-9),
     "taxi_time_report": (feed.taxi_time_report, feed.TAXI_TIME_REPORT_SQL, 1e-9),
     "taxi_out_congestion": (feed.taxi_out_congestion, feed.TAXI_OUT_CONGESTION_SQL, 1e-9),
+    "diversion_destinations": (feed.diversion_destinations, feed.DIVERSION_DESTINATIONS_SQL, 1e-9),
     "column_quality_profile": (feed.column_quality_profile, feed.COLUMN_QUALITY_PROFILE_SQL, 1e-9),
     "late_delivery_audit": (feed.late_delivery_audit, feed.LATE_DELIVERY_AUDIT_SQL, 1e-9),
     "natural_key_conflicts": (feed.natural_key_conflicts, feed.NATURAL_KEY_CONFLICTS_SQL, 1e-9),
