@@ -47,3 +47,31 @@ def test_casts_follow_the_rules(spark, values):
         else:
             assert row["f"] == want_f, row
         assert row["i"] == want_i, row
+
+
+def expected_date(year, month, day):
+    import datetime
+
+    part = re.compile(r"[0-9]{1,2}")
+    if year is None or month is None or day is None:
+        return None
+    if not (part.fullmatch(month) and part.fullmatch(day)) or not 1 <= year <= 9999:
+        return None
+    try:
+        return datetime.date(year, int(month), int(day))
+    except ValueError:
+        return None
+
+
+parts = st.one_of(st.none(), st.text(alphabet="0123456789 .", max_size=3))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(1990, 2030)), parts, parts),
+                min_size=200, max_size=200))
+def test_flight_dates_follow_the_rules(spark, rows):
+    from tarmac.functions.dates import flight_date
+
+    df = spark.createDataFrame(rows, "y int, m string, d string")
+    got = [r[0] for r in df.select(flight_date("y", "m", "d")).collect()]
+    assert got == [expected_date(*r) for r in rows]
