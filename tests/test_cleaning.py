@@ -157,3 +157,13 @@ def test_prepare_stage_plan_has_no_shuffle_and_prunes_columns(spark, small_dir):
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
     assert "TaxiIn" not in plan and "source_file" not in plan
+
+
+def test_ingest_with_no_rejects_still_writes_both_tables(spark):
+    from tarmac.operators.ingest import ingest_feed
+    from tarmac.session import fresh_dir
+
+    feed = make_feed(spark, [dict(ArrDelay="5"), dict(ArrDelay="20")])
+    typed, rejected = ingest_feed(feed, fresh_dir(spark, "test_ingest"))
+    assert spark.read.parquet(typed).count() == 2
+    assert spark.read.parquet(rejected).count() == 0
