@@ -56,3 +56,12 @@ def test_ingest_splits_typed_and_rejected(spark):
     assert typed.count() + rejected.count() == total
     assert typed.where("reject_reason IS NOT NULL").count() == 0
     assert rejected.where("reject_reason IS NULL").count() == 0
+
+
+def test_one_shot_command(spark):
+    work = tempfile.mkdtemp(prefix="tarmac-cli-")
+    flights, carriers = _write_inputs(work, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    out = os.path.join(work, "run")
+    assert cli.main(["one-shot", "--flights", flights, "--carriers", carriers, "--out", out], spark) == 0
+    assert spark.read.json(os.path.join(out, "metrics")).collect()[0]["auroc"] > 0.5
+    assert spark.read.parquet(os.path.join(out, "reports", "carrier")).count() > 0
