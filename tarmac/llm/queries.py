@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import ngram_join, quality, toxicity
+from tarmac.llm import decontamination, line_dedup, ngram_join, packing, quality, tokens, toxicity
 from tarmac.llm.storage import read_table
+from tarmac.session import fresh_dir
 
 
 def _fold(folds: int):
@@ -35,3 +38,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(docs, labels.where(~held_out).select("doc_id", "quality"))
     return (model.score(docs.select("doc_id", "text"))
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item, with the item and the share."""
+    return decontamination.leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, less passages of 50 words or more that an earlier document holds."""
+    return line_dedup.without_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document placed in training sequences of 2,048 to 32,768 bytes."""
+    return packing.pack(read_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token-id files and return each one's position, length and checksum."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = fresh_dir(spark, "tokens")
+    tokens.write_tokens(read_table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    return tokens.token_digests(spark, path)

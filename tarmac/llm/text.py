@@ -27,6 +27,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
 _IS_SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
+_LETTERS = ((_BYTE >= 48) & (_BYTE <= 57)) | ((_LOWER >= 97) & (_LOWER <= 122)) | (_BYTE >= 128)
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = mix(np.arange(1000, 1064, dtype=np.uint64)) | np.uint64(1)
@@ -64,10 +65,13 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
         first = last
 
 
-def word_hashes(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Per word, in order: the position of its text in the slice, and its hash."""
+def word_hashes(part: Slice, ignore_signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Per word, in order: the position of its text in the slice, and its hash.
+
+    With ``ignore_signs``, ASCII punctuation separates words like white space.
+    """
     low = _LOWER[part.data]
-    inside = ~_IS_SPACE[low]
+    inside = _LETTERS[low] if ignore_signs else ~_IS_SPACE[low]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = part.bounds[:-1][part.bounds[:-1] < len(low)]
