@@ -129,7 +129,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, fragments)
     texts of classes that stand in a pair are read again.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    one_each = stored(classes.join(wanted, "set_id").select("set_id", "member.*"), "ngram-join")
+    one_each = stored(classes.join(wanted, "set_id").select("set_id", "member.doc_id", "member.text_key"), "ngram-join")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     parts = stored(
         texts.join(bounded_broadcast(one_each, 2_000_000).toDF("set_id", "id", "key"), F.expr("doc_id <=> id and text_key = key"))
@@ -142,26 +142,15 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, fragments)
             .where("9 * shared >= 4 * (size_a + size_b)").select("a", "b"))
 
 
-def near_duplicate_groups(docs: DataFrame, n: int = 5) -> DataFrame:
-    """Each document with the size of its n-gram set and its group of near-duplicates.
-
-    Two documents link when their sets of ``n``-word n-grams have a Jaccard
-    similarity of 0.8 or more; a group is what links connect. Returns one row
-    per row of ``docs``: doc_id, n_shingles, component_id (the smallest doc_id
-    of the group). A text of fewer than ``n`` words is one n-gram. Null, empty
-    and blank texts have no n-grams and stand alone. Repeated rows, and rows
-    that share a doc_id, are compared like any others. Other columns are not
-    read. 64-bit hashes stand for n-grams, so two different ones are taken for
-    equal with negligible chance.
-    """
+def _grouped(docs: DataFrame, n: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_key, size of its set, and the first document of its group."""
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(common_ngrams(docs, n))
     profiles = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), _profile_udf(common, n)("text").alias("p"))
                       .select("doc_id", "text_key", "p.*"), "ngram-join")
     classes = stored(
         profiles.where("size > 0").groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("member"), F.min("doc_id").alias("lowest"),
-             F.min("size").alias("size"), F.min("centre").alias("centre"), F.first("sketch").alias("sketch")), "ngram-join")
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("member"), F.min("size").alias("size"), F.min("centre").alias("centre"), F.first("sketch").alias("sketch")), "ngram-join")
 
     # N-grams at the head of two classes or more, each with its most central class.
     heads = profiles.select(F.explode("first").alias("gram"), "set_id", "centre")
@@ -188,9 +177,37 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5) -> DataFrame:
     links = links.union(_verified(pairs, classes, docs, _fragment_udf(common, n)))
 
     groups = connected_components(links)
-    lowest = (classes.join(groups, classes.set_id == groups.node, "left")
-              .select("set_id", "lowest", F.coalesce("component", "set_id").alias("component")))
-    least = lowest.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    lowest = lowest.join(least, "component").select("set_id", "component_id")
-    return (profiles.select("doc_id", "size", "set_id").join(lowest, "set_id", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    members = (classes.join(groups, classes.set_id == groups.node, "left")
+               .select("set_id", "member", F.coalesce("component", "set_id").alias("component")))
+    first = members.groupBy("component").agg(F.min("member").alias("first"))
+    return (profiles.select("doc_id", "text_key", "size", "set_id")
+            .join(members.join(first, "component").select("set_id", "first"), "set_id", "left").drop("set_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, n: int = 5) -> DataFrame:
+    """Each document with the size of its n-gram set and its group of near-duplicates.
+
+    Two documents link when their sets of ``n``-word n-grams have a Jaccard
+    similarity of 0.8 or more; a group is what links connect. Returns one row
+    per row of ``docs``: doc_id, n_shingles, component_id (the smallest doc_id
+    of the group). A text of fewer than ``n`` words is one n-gram. Null, empty
+    and blank texts have no n-grams and stand alone. Repeated rows, and rows
+    that share a doc_id, are compared like any others. Other columns are not
+    read. 64-bit hashes stand for n-grams, so two different ones are taken for
+    equal with negligible chance.
+    """
+    return _grouped(docs, n).select(
+        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+
+    Of rows that repeat an id and its text, one stays. Documents without words
+    all stay. Columns are those of ``docs``.
+    """
+    kept = (_grouped(docs, n).where("size = 0 or (doc_id <=> first.doc_id and text_key = first.text_key)")
+            .select(F.col("doc_id").alias("kept id"), F.col("text_key").alias("kept key")).distinct())
+    return (docs.withColumn("kept text", F.xxhash64("text"))
+            .join(bounded_broadcast(kept, 2_000_000), F.expr("doc_id <=> `kept id` and `kept text` = `kept key`"), "left_semi")
+            .dropDuplicates(["doc_id", "kept text"]).select(*docs.columns))

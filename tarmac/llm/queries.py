@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, line_dedup, ngram_join, packing, quality, tokens, toxicity
+from tarmac.llm import decontamination, licenses, line_dedup, ngram_join, packing, quality, secret_scan, tokens, toxicity
 from tarmac.llm.storage import read_table
 from tarmac.session import fresh_dir
 
@@ -62,3 +62,18 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "tokens")
     tokens.write_tokens(read_table(spark, folder, "documents"), path, tokenizer, end_id=2)
     return tokens.token_digests(spark, path)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents, with its license and wording differences."""
+    return licenses.license_notices(read_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of the secrets by pattern, and all spans found."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secrets(docs)).drop("text")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+                        F.sha2(joined(F.filter("secrets", lambda s: s.kind != "model")), 256).alias("base_sha256"), joined("secrets").alias("spans"))

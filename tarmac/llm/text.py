@@ -28,8 +28,8 @@ _BYTE = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
 _IS_SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
 _LETTERS = ((_BYTE >= 48) & (_BYTE <= 57)) | ((_LOWER >= 97) & (_LOWER <= 122)) | (_BYTE >= 128)
-_BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64))
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64))
+BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = mix(np.arange(1000, 1064, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -83,8 +83,8 @@ def word_hashes(part: Slice, ignore_signs: bool = False) -> tuple[np.ndarray, np
     at = (np.cumsum(inside) - 1)[starts]
     lengths = np.diff(np.append(at, len(letters)))
     place = np.arange(len(letters)) - np.repeat(at, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), _BASE, np.uint64))
-    return np.searchsorted(part.bounds, starts, "right") - 1, mix(np.add.reduceat(_BYTE_CODE[letters] * powers[place], at))
+    powers = np.cumprod(np.full(int(lengths.max()), BASE, np.uint64))
+    return np.searchsorted(part.bounds, starts, "right") - 1, mix(np.add.reduceat(BYTE_CODE[letters] * powers[place], at))
 
 
 def ngram_hashes(text: np.ndarray, word: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
