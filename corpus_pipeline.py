@@ -8,6 +8,7 @@ but the last return the columns of the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.llm import decontamination, line_dedup, ngram_join, packing, quality
 from tarmac.llm.storage import read_table, stored
@@ -20,8 +21,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete long passages that an earlier document holds."""
-    return line_dedup.without_repeated_passages(docs)
+    """Delete long passages that an earlier document holds, and bring the length column up to date."""
+    kept = line_dedup.without_repeated_passages(docs)
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
