@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
@@ -64,10 +64,10 @@ def _ordered(text: np.ndarray, gram: np.ndarray, common: np.ndarray):
 
 
 def _profile_udf(common, n: int):
-    """Per text: set size, two hashes of the set, a parity sketch, and its first n-grams."""
+    """Per text: set size, two hashes of the set, a parity sketch, and its first n-grams, rare and common ones apart."""
     fields = ", ".join(f"s{i}: long" for i in range(SKETCH_WORDS))
 
-    @F.arrow_udf(f"struct<size: long, set_id: long, check: long, centre: long, sketch: struct<{fields}>, first: array<long>>")
+    @F.arrow_udf(f"struct<size: long, set_id: long, check: long, centre: long, sketch: struct<{fields}>, rare: array<long>, common: array<long>>")
     def profile(texts: pa.Array) -> pa.Array:
         out = []
         for part in slices(texts):
@@ -85,13 +85,14 @@ def _profile_udf(common, n: int):
             bits = 64 * SKETCH_WORDS
             parity = np.bincount(text * bits + (gram >> np.uint64(20)).astype(np.int64) % bits, minlength=part.n * bits) % 2
             sketch = np.packbits(parity.astype(np.uint8)).view(np.int64).reshape(part.n, SKETCH_WORDS)
-            in_first = np.arange(len(text)) - start[text] <= size[text] // 5
+            head = np.arange(len(text)) - start[text] <= size[text] // 5
+            heads = [list_column(text[rows], gram[rows].view(np.int64), part.n) for rows in (head & ~is_common, head & is_common)]
             out.append(pa.StructArray.from_arrays(
                 [pa.array(size), pa.array(sums[0].view(np.int64), mask=~filled), pa.array(sums[1].view(np.int64)),
                  pa.array(centre.view(np.int64)),
                  pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(s)) for s in sketch.T], [f"s{i}" for i in range(SKETCH_WORDS)]),
-                 list_column(text[in_first], gram[in_first].view(np.int64), part.n)],
-                ["size", "set_id", "check", "centre", "sketch", "first"]))
+                 *heads],
+                ["size", "set_id", "check", "centre", "sketch", "rare", "common"]))
         return pa.concat_arrays(out)
 
     return profile
@@ -152,18 +153,24 @@ def _grouped(docs: DataFrame, n: int) -> DataFrame:
         profiles.where("size > 0").groupBy("set_id")
         .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("member"), F.min("size").alias("size"), F.min("centre").alias("centre"), F.first("sketch").alias("sketch")), "ngram-join")
 
-    # N-grams at the head of two classes or more, each with its most central class.
-    heads = profiles.select(F.explode("first").alias("gram"), "set_id", "centre")
-    shared = (heads.groupBy("gram").agg(F.min("centre").alias("hub"), F.max("centre").alias("other"))
-              .where("hub < other").select("gram", "hub"))
-    heads = stored(heads.select("gram", "set_id").join(shared, "gram").distinct(), "ngram-join")
+    # N-grams at the head of two classes or more, each with one class as the hub.
+    # A rare n-gram is in few texts. A common one may be in a third of all, so
+    # its hub is found by partial aggregation; there is a bounded number of those.
+    by_gram = Window.partitionBy("gram")
+    rare = (profiles.select(F.explode("rare").alias("gram"), "set_id")
+            .select("gram", "set_id", F.min("set_id").over(by_gram).alias("hub"), F.max("set_id").over(by_gram).alias("other"))
+            .where("hub < other").drop("other"))
+    in_common = profiles.select(F.explode("common").alias("gram"), "set_id", "centre")
+    hubs = (in_common.groupBy("gram").agg(F.min("centre").alias("centre"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
+            .where("a < b").join(classes.select("centre", F.col("set_id").alias("hub")), "centre").select("gram", "hub"))
+    heads = stored(rare.union(in_common.select("gram", "set_id").join(F.broadcast(hubs), "gram")).distinct(), "ngram-join")
 
     def candidates(pairs: DataFrame) -> DataFrame:
         return stored(pairs.where(_may_link("x", "y")).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "ngram-join")
 
-    c = classes.select("set_id", "size", "centre", "sketch")
-    to_hub = heads.select("set_id", "hub").distinct()
-    pairs = candidates(to_hub.join(c.alias("x"), "set_id").join(c.alias("y"), F.expr("hub = y.centre and x.set_id != y.set_id")))
+    c = classes.select("set_id", "size", "sketch")
+    to_hub = heads.where("set_id != hub").select("set_id", "hub").distinct()
+    pairs = candidates(to_hub.join(c.alias("x"), "set_id").join(c.alias("y"), F.expr("hub = y.set_id")))
     links = stored(_verified(pairs, classes, docs, _fragment_udf(common, n)), "ngram-join")
 
     # Then all pairs that share an n-gram and are not yet connected.
