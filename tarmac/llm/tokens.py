@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Encodings kept by a Python worker, at most; then it starts afresh.
-CACHED = 500_000
+CACHED = 1_000_000
 DICTIONARY_BYTES = 64 * 1024
 DICTIONARY_DOCS = 1000
 BLOCK_IDS = 1 << 20
@@ -51,47 +51,70 @@ class CachedEncoder:
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def _bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
-
-    def _learn(self, pieces: set[str]) -> None:
-        new = list(pieces - self.pieces.keys())
-        if not new:
-            return
-        coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(coded.ids, self.dtype)
-        ends = np.searchsorted(np.array(coded.word_ids), np.arange(len(new)), "right").tolist()
-        start = 0
-        for piece, end in zip(new, ends):
-            self.pieces[piece] = ids[start:end].tobytes()
-            start = end
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        """The serialized ids of pieces that the tokenizer cuts apart, encoded in one call."""
+        if not pieces:
+            return []
+        coded = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        raw, size = np.array(coded.ids, self.dtype).tobytes(), self.dtype.itemsize
+        ends = (np.searchsorted(np.array(coded.word_ids), np.arange(len(pieces)), "right") * size).tolist()
+        return [raw[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _encoded_words(self, words: list[str]) -> list[bytes]:
+        """The serialized ids of words of letters and digits, each with a space in front.
+
+        Line ends between the words are tokens of their own and show where each stops.
+        """
+        line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        out = []
+        for k in range(0, len(words), 10_000):
+            lines = ["".join(f" {w}\n" for w in words[i : i + 100]) for i in range(k, min(k + 10_000, len(words)), 100)]
+            ids = np.concatenate([np.array(c.ids, self.dtype) for c in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+            raw, size = ids.tobytes(), self.dtype.itemsize
+            ends = np.flatnonzero(ids == line_end[0])
+            out += [raw[a:b] for a, b in zip([0, *((ends + 1) * size).tolist()], (ends * size).tolist())]
+        return out
 
     def _join(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, pieces))
 
+    def _learn_pieces(self, pieces: set[str]) -> None:
+        new = list(pieces - self.pieces.keys())
+        self.pieces.update(zip(new, self._encoded(new)))
+
+    def _learn_words(self, unknown: set[str]) -> None:
+        """Encode words that follow a single space; most are letters with at most one sign behind."""
+        if _UNSURE.search("".join(unknown)):
+            unknown = {w for w in unknown if not _UNSURE.search(w)}
+        plain = {w for w in unknown if w.isalnum()}
+        signed = [w for w in unknown - plain if w[:-1].isalnum() and not w[-1].isspace()]
+        # Only a single space between other characters is sure to be a border.
+        mixed = {w: _PIECES.findall(" " + w) for w in unknown.difference(plain, signed) if w and not w[0].isspace() and not w[-1].isspace()}
+        new = list(plain.union(w[:-1] for w in signed) - self.words.keys())
+        self.words.update(zip(new, self._encoded_words(new)))
+        self._learn_pieces({w[-1] for w in signed}.union(*mixed.values()))
+        self.words.update((w, self.words[w[:-1]] + self.pieces[w[-1]]) for w in signed)
+        self.words.update((w, self._join(pieces)) for w, pieces in mixed.items())
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text."""
         if len(self.words) > CACHED or len(self.pieces) > CACHED:
             self.words.clear()
             self.pieces.clear()
         split = [t.split(" ") for t in texts]
-        unknown = set().union(*(s[1:] for s in split)) - self.words.keys()
-        # Only a single space between other characters is sure to be a border.
-        plain = {w: _PIECES.findall(" " + w) for w in unknown if w and not w[0].isspace() and not w[-1].isspace() and not _UNSURE.search(w)}
-        first = [_PIECES.findall(s[0]) for s in split]
-        self._learn(set().union(*plain.values(), *first))
-        for word, pieces in plain.items():
-            self.words[word] = self._join(pieces)
+        self._learn_words(set().union(*(s[1:] for s in split)) - self.words.keys())
+        starts = [_PIECES.findall(s[0]) for s in split]
+        self._learn_pieces(set().union(*starts))
         out = []
-        for text, words, start in zip(texts, split, first):
+        for text, words, start in zip(texts, split, starts):
             coded = list(map(self.words.get, words[1:]))
-            if None not in coded and not (words[0] and words[0][-1].isspace()) and not _UNSURE.search(words[0]):
+            if None not in coded and not words[0][-1:].isspace() and not _UNSURE.search(words[0]):
                 out.append(self._join(start) + b"".join(coded))
             elif _UNSURE.search(text):
-                out.append(self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids))
+                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes())
             else:
                 pieces = _PIECES.findall(text)
-                self._learn(set(pieces))
+                self._learn_pieces(set(pieces))
                 out.append(self._join(pieces))
         return out
 
