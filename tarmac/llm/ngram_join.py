@@ -34,15 +34,15 @@ COMMON_NGRAMS = 100_000
 def common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     """N-grams found in many documents, rarest first, from counts over all documents.
 
-    Each task reports n-grams that it saw in three documents or more and in at
-    least one of 500; the reports are summed.
+    Each task reports n-grams that it saw in four documents or more of a batch
+    and in at least one of 2,500; the reports are summed.
     """
     def count(batches):
         for batch in batches:
             found = [distinct_per_text(*ngram_hashes(*word_hashes(part), n))[1] for part in slices(batch.column(0))]
             if found:
                 gram, times = np.unique(np.concatenate(found), return_counts=True)
-                often = times >= max(3, batch.num_rows // 500)
+                often = times >= max(4, batch.num_rows // 2500)
                 yield pa.record_batch([gram[often].view(np.int64), times[often]], names=["gram", "times"])
 
     top = (docs.select("text").mapInArrow(count, "gram long, times long")
@@ -134,11 +134,12 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, fragments)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     parts = stored(
         texts.join(bounded_broadcast(one_each, 2_000_000).toDF("set_id", "id", "key"), F.expr("doc_id <=> id and text_key = key"))
-        .select("set_id", "text").dropDuplicates(["set_id"])
         .select("set_id", F.posexplode(fragments("text")).alias("fragment", "grams")).where("size(grams) > 0"), "ngram-join")
     size = classes.select("set_id", "size")
     return (pairs.join(parts.toDF("a", "fragment", "grams_a"), "a").join(parts.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
-            .groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared"))
+            # Rows that repeat an id and its text count once.
+            .select("a", "b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared")).distinct()
+            .groupBy("a", "b").agg(F.sum("shared").alias("shared"))
             .join(size.toDF("a", "size_a"), "a").join(size.toDF("b", "size_b"), "b")
             .where("9 * shared >= 4 * (size_a + size_b)").select("a", "b"))
 

@@ -21,8 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Encodings kept by a Python worker, at most; then it starts afresh.
-CACHED = 1_000_000
+# Encodings kept by a Python worker, at most; then it starts afresh. Larger
+# tables are slower to look up than rare words are to encode again.
+CACHED = 250_000
 DICTIONARY_BYTES = 64 * 1024
 DICTIONARY_DOCS = 1000
 BLOCK_IDS = 1 << 20
