@@ -87,9 +87,10 @@ def identify(block: str) -> tuple[str, float, float, tuple[str, ...]] | None:
     for reduction, name in ranked[:3]:
         for form in _compressors()[name][1] if reduction >= MIN_REDUCTION else ():
             wording, differences = _differences(block, form)
-            # Of equally good forms the one with more words says more.
-            if wording >= MIN_WORDING and (best is None or (wording, len(form)) > best[0]):
-                best = (wording, len(form)), (name, reduction, wording, tuple(differences))
+            # The form that explains most words with the fewest differences.
+            fit = wording * len(_WORD.findall(form)) - len(differences)
+            if wording >= MIN_WORDING and (best is None or fit > best[0]):
+                best = fit, (name, reduction, wording, tuple(differences))
     return best and best[1]
 
 
@@ -98,10 +99,12 @@ def notices(text: str) -> list[dict]:
     low = text.lower()
     if not any(mark in low for mark in MARKS):
         return []
-    found, at, block, start = [], 0, [], 0
+    found, at, block, start, gap = [], 0, [], 0, 0
 
     def close():
-        # Lines of a notice stand together; a line that is one alone counts alone.
+        # A notice ends with a marked line. Its lines stand together; one that
+        # is a notice alone counts alone.
+        del block[len(block) - gap :]
         whole = identify(" ".join(block)) if len(block) > 1 else None
         place = start
         for part in [block] if whole else [[line] for line in block]:
@@ -111,16 +114,16 @@ def notices(text: str) -> list[dict]:
             place += length + 1
         block.clear()
 
-    gap = 0
     for line in text.split("\n"):
         marked = any(mark in line.lower() for mark in MARKS)
-        gap = 0 if marked else gap + 1
         if marked and not block:
             start = at
-        if marked or block and gap < 3 and line.strip():
+        if marked or block and gap < 2 and line.strip():
             block.append(line)
+            gap = 0 if marked else gap + 1
         elif block:
             close()
+            gap = 0
         at += len(line) + 1
     if block:
         close()
