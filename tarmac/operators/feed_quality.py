@@ -154,11 +154,11 @@ def distinct_tails(records: DataFrame) -> DataFrame:
 
 
 def delay_cause_breakdown(records: DataFrame) -> DataFrame:
-    """Total minutes per delay cause and carrier code (NA counts nothing)."""
+    """Total minutes per delay cause and carrier code (NA and NaN count nothing)."""
     aggs = [F.count(lenient_double("CarrierDelay")).alias("ReportedFlights")]
     for field, name in CAUSE_FIELDS:
         aggs.append(
-            F.coalesce(F.sum(lenient_double(field)), F.lit(0.0)).cast("bigint").alias(name)
+            F.coalesce(F.sum(F.when(~F.isnan(lenient_double(field)), lenient_double(field))), F.lit(0.0)).cast("bigint").alias(name)
         )
     return records.groupBy("UniqueCarrier").agg(*aggs)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.casts import lenient_float, lenient_int
 from tarmac.functions.dates import flight_date
 from tarmac.operators.cleaning import reject_reason
+from tarmac.session import read_if_present
 
 INGEST_COLUMNS = [
     "record_id", "received_at", "FlightDate", "Month", "DayofMonth", "CRSDepTime",
@@ -57,8 +58,7 @@ def ingest_feed(feed: DataFrame, root: str) -> tuple[str, str]:
     spark = feed.sparkSession
     # A side with no rows writes no partition folder; give it an empty table.
     for path in (typed_path, rejected_path):
-        try:
-            spark.read.parquet(path).schema
-        except Exception:
-            spark.createDataFrame([], tag_feed(feed).schema).write.mode("overwrite").parquet(path)
+        empty = read_if_present(spark, path, tag_feed(feed).schema)
+        if not empty.inputFiles():
+            empty.write.parquet(path)
     return typed_path, rejected_path

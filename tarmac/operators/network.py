@@ -9,6 +9,8 @@ instead of replaying all of them.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def busiest_origin(edges: DataFrame) -> str | None:
     return None if row is None else row["src"]
 
 
-def hops_from(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def hops_from(edges: DataFrame, source: str) -> DataFrame:
     """Fewest edges from ``source`` to every reachable node (breadth first).
 
     Each round expands the frontier by one edge and keeps only nodes not
@@ -44,7 +46,7 @@ def hops_from(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFr
     links = checkpointed(edges.select("src", "dst").distinct())
     reached = spark.createDataFrame([(source, 0)], "Airport string, Hops int")
     frontier = reached
-    for hop in range(1, max_rounds + 1):
+    for hop in itertools.count(1):
         nxt = (
             frontier.join(links, frontier["Airport"] == links["src"], "inner")
             .select(F.col("dst").alias("Airport"))
@@ -70,7 +72,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     proportional to the ranks, so no global sum is needed between rounds;
     the result is normalised to sum to one at the end. Rounds are unrolled
     ``rounds_per_checkpoint`` at a time, then checkpointed, and stop when
-    the largest relative change in a round falls below ``tol``.
+    the largest relative change in a round falls below ``tol``; without that
+    after ``max_rounds`` an error is raised.
     """
     spark = edges.sparkSession
     nodes = checkpointed(
@@ -112,5 +115,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
         )
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still changed by more than {tol} after {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("Airport"), (F.col("x") / F.lit(total)).alias("Rank"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.casts import lenient_float, lenient_int
 from tarmac.operators.feed_quality import FLIGHT_KEY
-from tarmac.session import bounded_broadcast, checkpointed
+from tarmac.session import bounded_broadcast, checkpointed, read_if_present
 
 VERSION_SCHEMA = (
     "Year int, Month int, DayofMonth int, UniqueCarrier string, FlightNum int, Origin string, "
@@ -64,13 +64,6 @@ def _key_complete():
     return cond
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Per flight key: the latest version and the count of distinct records.
 
@@ -93,7 +86,8 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> int:
     """Merge one delivery batch into the tables under ``root``.
 
     Returns the number of newly logged records (0 when the batch was
-    already applied).
+    already logged). The batch's months are rebuilt from the log either way,
+    so a run that broke off between the two writes is mended by a retry.
     """
     versions_path, current_path, quarantine_path = (
         f"{root}/versions", f"{root}/current", f"{root}/quarantine",
@@ -103,24 +97,25 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> int:
     rejected = typed.where(~_key_complete()).select(
         "record_id", "received_at", "source_file", "Year", F.col("_month_text").alias("Month")
     ).dropDuplicates(["record_id"])
-    known_rejects = _read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA).select("record_id")
+    known_rejects = read_if_present(spark, quarantine_path, QUARANTINE_SCHEMA).select("record_id")
     new_rejects = checkpointed(rejected.join(known_rejects, "record_id", "left_anti"))
     if not new_rejects.isEmpty():
         new_rejects.write.mode("append").parquet(quarantine_path)
 
     complete = typed.where(_key_complete()).select(*VERSION_SCHEMA_COLUMNS).dropDuplicates(["record_id"])
-    log = _read_or_empty(spark, versions_path, VERSION_SCHEMA)
+    log = read_if_present(spark, versions_path, VERSION_SCHEMA)
     months = complete.select(*_MONTHS).distinct()
     logged = log.join(bounded_broadcast(months), _MONTHS, "left_semi").select(*_MONTHS, "record_id")
     fresh = checkpointed(complete.join(logged, [*_MONTHS, "record_id"], "left_anti"))
     added = fresh.count()
-    if added == 0:
+    if added:
+        fresh.repartitionByRange(*FLIGHT_KEY).write.mode("append").partitionBy(*_MONTHS).parquet(
+            versions_path
+        )
+    elif complete.isEmpty():
         return 0
-    fresh.repartitionByRange(*FLIGHT_KEY).write.mode("append").partitionBy(*_MONTHS).parquet(
-        versions_path
-    )
 
-    touched = bounded_broadcast(fresh.select(*_MONTHS).distinct())
+    touched = bounded_broadcast(months)
     log = spark.read.schema(VERSION_SCHEMA).parquet(versions_path)
     rebuilt = latest_versions(log.join(touched, _MONTHS, "left_semi"))
     # One row per key now: range partitioning by the key keeps each task on
@@ -140,8 +135,8 @@ VERSION_SCHEMA_COLUMNS = [part.strip().split(" ")[0] for part in VERSION_SCHEMA.
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    return _read_or_empty(spark, f"{root}/current", CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
+    return read_if_present(spark, f"{root}/current", CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return _read_or_empty(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    return read_if_present(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)

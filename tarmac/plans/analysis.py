@@ -262,9 +262,9 @@ def flight_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 3) ->
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (t >= F.lit(lo))
+            cond = cond & (F.col("received_at") >= F.timestamp_micros(F.lit(lo)))
         if hi is not None:
-            cond = cond & (t < F.lit(hi))
+            cond = cond & (F.col("received_at") < F.timestamp_micros(F.lit(hi)))
         ranges.append(feed.where(cond))
     for batch in list(reversed(ranges)) + ranges[:1]:
         upsert.merge_batch(spark, root, batch)

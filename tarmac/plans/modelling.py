@@ -20,7 +20,6 @@ from tarmac.operators.sampling import (
     keyed_split as keyed_split_rows,
     seeded_sample as seeded_sample_rows,
     seeded_split as seeded_split_rows,
-    stratified_sample,
 )
 from tarmac.plans import jobs
 from tarmac.plans.common import clean
@@ -28,7 +27,7 @@ from tarmac.plans.reporting import CLEAN_FLIGHTS_SQL
 from tarmac.session import checkpointed, fresh_dir
 from tarmac.sources.feed import read_carriers, read_flights
 
-_STAGES: dict[tuple[str, str], dict] = {}
+_STAGES: dict[tuple, dict] = {}
 
 _KEYED_SQL = CLEAN_FLIGHTS_SQL + """
 , labelled AS (
@@ -193,31 +192,40 @@ QUALITY_GATE_SQL = DEPARTURE_DELAY_AUROC_SQL.replace(
 # ---------------------------------------------------------------- stages
 
 
-def staged(spark: SparkSession, data_dir: str) -> dict:
-    """Run (once per application and folder) prepare and train.
+def _versions(*tables: DataFrame) -> tuple:
+    """The files behind some tables with their change times."""
+    spark = tables[0].sparkSession
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+    files = sorted(f for t in tables for f in t.inputFiles())
+    return tuple((f, hadoop(f).getFileSystem(conf).getFileStatus(hadoop(f)).getModificationTime()) for f in files)
+
+
+def prepared(spark: SparkSession, data_dir: str) -> dict:
+    """Run the prepare stage, once per application and version of the tables.
 
-    Returns the stored paths (labelled sample, test part, model, metrics)
-    and the training summary.
+    Returns the paths of the stages: labelled sample, test part, model, metrics.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    flights, carriers = read_flights(spark, data_dir), read_carriers(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, _versions(flights, carriers))
     if key not in _STAGES:
         root = fresh_dir(spark, "delay_model")
-        paths = {
-            "labelled": f"{root}/labelled",
-            "test": f"{root}/test",
-            "model": f"{root}/model",
-            "metrics": f"{root}/metrics",
-        }
-        jobs.prepare(read_flights(spark, data_dir), read_carriers(spark, data_dir), paths["labelled"])
-        summary = jobs.train(spark, paths["labelled"], paths["test"], paths["model"])
-        paths["summary"] = summary
+        paths = {part: f"{root}/{part}" for part in ("labelled", "test", "model", "metrics")}
+        jobs.prepare(flights, carriers, paths["labelled"])
         _STAGES[key] = paths
     return _STAGES[key]
 
 
+def staged(spark: SparkSession, data_dir: str) -> dict:
+    """The prepared paths, with the model trained and the training ``summary``."""
+    paths = prepared(spark, data_dir)
+    if "summary" not in paths:
+        paths["summary"] = jobs.train(spark, paths["labelled"], paths["test"], paths["model"])
+    return paths
+
+
 def prepare_labelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one: the stored, labelled 10% sample (read back)."""
-    return spark.read.parquet(staged(spark, data_dir)["labelled"])
+    return spark.read.parquet(prepared(spark, data_dir)["labelled"])
 
 
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,15 +356,10 @@ def seeded_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_carrier_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """10% sample drawn separately within each carrier code of the lookup.
 
-    The strata are the lookup's distinct codes, a dimension of a few dozen
-    rows; the sample itself is a per-partition filter over the flights.
+    Every stratum has the same share and rows are drawn one by one, so one
+    seeded filter over the flights draws all strata.
     """
-    codes = read_carriers(spark, data_dir).select("Code").distinct()
-    bound = 100_000
-    strata = [r[0] for r in codes.limit(bound + 1).collect()]
-    if len(strata) > bound:
-        raise ValueError(f"more than {bound} carrier codes; stratify with a key-hash sample instead")
-    return stratified_sample(delay_label(clean(spark, data_dir)), strata, "CarrierCode")
+    return delay_label(clean(spark, data_dir)).where(F.rand(42) < 0.1)
 
 
 def label_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:

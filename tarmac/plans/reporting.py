@@ -286,16 +286,15 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     the header line as written and the data rows.
     """
     from tarmac.session import checkpointed, fresh_dir
-    from tarmac.sources.sinks import write_single_csv
+    from tarmac.sources.sinks import read_report_csv, write_single_csv
 
     root = fresh_dir(spark, "report_csv")
     built = reports.delay_reports(clean(spark, data_dir), stored=checkpointed)
     written = []
     for name in ("daily", "carrier", "airport"):
         path = write_single_csv(built[name], f"{root}/{name}")
-        lines = spark.read.text(path)
-        header = lines.first()[0]
-        written.append((name, header, lines.count() - 1))
+        rows = read_report_csv(spark, path)
+        written.append((name, ",".join(rows.columns), rows.count()))
     return spark.createDataFrame(written, "report string, header string, data_rows bigint")
 
 

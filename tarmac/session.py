@@ -1,10 +1,10 @@
 """Session-level helpers: the shared work folder and size-checked broadcasts.
 
 The library never changes the caller's session configuration, with one
-exception: when no checkpoint folder is configured at all (a bare local
-session, as in tests) it sets a fresh one, because reliable checkpoints and
-stored intermediate tables need a folder every executor can reach. On a
-cluster, ``spark.checkpoint.dir`` names that shared folder and is used as is.
+exception: when no checkpoint folder is configured at all, a local session (as
+in tests) gets a fresh one, because reliable checkpoints and stored
+intermediate tables need a folder every executor can reach. On a cluster,
+``spark.checkpoint.dir`` must name that shared folder and is used as is.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.partition("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tarmac-work-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -42,7 +45,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run's outputs."""
-    return f"{work_root(spark)}/tarmac/{purpose}/{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/tarmac/{purpose}/{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+_made: list[str] = []
+
+
+def remove_work(spark: SparkSession) -> None:
+    """Delete every folder that ``fresh_dir`` handed out in this process.
+
+    Call it once the results that read those folders are no longer needed.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    while _made:
+        path = hadoop(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing is stored there.
+
+    Any other read error is raised, so a damaged or forbidden table is never
+    taken for an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

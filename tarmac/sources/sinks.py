@@ -31,8 +31,11 @@ def write_single_csv(report: DataFrame, path: str) -> str:
         report.coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("escape", '"')
         .csv(path)
     )
     return path
@@ -40,7 +43,7 @@ def write_single_csv(report: DataFrame, path: str) -> str:
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a report written by :func:`write_single_csv`, header included."""
-    return spark.read.csv(path, header=True, inferSchema=False)
+    return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
 
 
 def write_json_record(df: DataFrame, path: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from conftest import make_carriers, make_feed
+from flight_helpers import make_carriers, make_feed
 
 from tarmac.operators import reports
 from tarmac.operators.cleaning import carrier_enrich, clean_flights, unknown_carriers

@@ -7,7 +7,7 @@ from collections import deque
 
 import numpy as np
 import pytest
-from conftest import data_dir, duck
+from flight_helpers import data_dir, duck
 from pyspark.sql import functions as F
 
 from tarmac.plans import analysis, modelling

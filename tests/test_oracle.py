@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_dir, duck, same_rows
+from flight_helpers import data_dir, duck, same_rows
 
 from tarmac.plans import analysis, feed, modelling, reporting
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from tarmac.session import bounded_broadcast, checkpointed, fresh_dir, work_root
+import os
+
+import pytest
+
+from tarmac.session import bounded_broadcast, checkpointed, fresh_dir, read_if_present, work_root
 
 
 def test_broadcast_only_below_the_bound(spark):
@@ -21,3 +25,13 @@ def test_checkpoint_cuts_lineage_and_keeps_rows(spark):
     cut = checkpointed(df.where("id % 2 = 0"))
     assert cut.count() == 50
     assert "Range" not in cut._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_a_missing_table_reads_as_empty(spark):
+    folder = fresh_dir(spark, "test_session")
+    assert read_if_present(spark, folder, "a int").count() == 0
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.parquet"), "w") as file:
+        file.write("deliberately not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_if_present(spark, folder, "a int").count()

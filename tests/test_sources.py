@@ -42,3 +42,13 @@ def test_single_csv_file_keeps_order_and_nulls(spark):
     lines = open(os.path.join(out, parts[0])).read().splitlines()
     assert lines == ["k,n,v", "a,2,1.5", "b,3,"]
     assert read_report_csv(spark, out).count() == 2
+
+
+def test_report_csv_reads_back_exactly(spark):
+    folder = tempfile.mkdtemp(prefix="tarmac-out-")
+    # Made-up names with trailing blanks, a line break and quotes.
+    names = ["Alpha Air  ", "Beta\nLines", 'The "Gamma" Co., Ltd', " Delta"]
+    report = spark.createDataFrame([(n,) for n in names], "CarrierName string")
+    for _ in range(2):  # the second run replaces the first
+        write_single_csv(report, os.path.join(folder, "r"))
+    assert sorted(r[0] for r in read_report_csv(spark, os.path.join(folder, "r")).collect()) == sorted(names)

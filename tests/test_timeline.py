@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 
-from conftest import make_carriers, make_feed
+from flight_helpers import make_carriers, make_feed
 
 from tarmac.operators import timeline
 from tarmac.operators.cleaning import clean_flights

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime
 
-from conftest import make_feed
+import pytest
+from flight_helpers import make_feed
 
 from tarmac.operators import upsert
 from tarmac.session import fresh_dir
@@ -51,3 +52,21 @@ def test_any_order_and_reapplying_give_one_table(spark):
     by_flight = {r[4]: r for r in cur}
     assert by_flight[10][6] == 2 and by_flight[10][8] == 50.0 and by_flight[10][-1] == 2
     assert by_flight[11][-1] == 1 and set(by_flight) == {10, 11, 12}
+
+
+def test_retry_after_a_run_that_broke_off(spark, monkeypatch):
+    base = make_feed(spark, _rows())
+    root = fresh_dir(spark, "test_upsert")
+
+    def fail(versions):
+        raise RuntimeError("made-up failure between the two writes")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "latest_versions", fail)
+        with pytest.raises(RuntimeError):
+            upsert.merge_batch(spark, root, base)
+    upsert.merge_batch(spark, root, base)
+    whole = fresh_dir(spark, "test_upsert")
+    upsert.merge_batch(spark, whole, base)
+    rows = lambda path: sorted(tuple(r) for r in upsert.read_current(spark, path).collect())
+    assert rows(root) == rows(whole) != []
