@@ -136,12 +136,20 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, fragments)
         texts.join(bounded_broadcast(one_each, 2_000_000).toDF("set_id", "id", "key"), F.expr("doc_id <=> id and text_key = key"))
         .select("set_id", F.posexplode(fragments("text")).alias("fragment", "grams")).where("size(grams) > 0"), "ngram-join")
     size = classes.select("set_id", "size")
-    return (pairs.join(parts.toDF("a", "fragment", "grams_a"), "a").join(parts.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
-            # Rows that repeat an id and its text count once.
-            .select("a", "b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared")).distinct()
-            .groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-            .join(size.toDF("a", "size_a"), "a").join(size.toDF("b", "size_b"), "b")
-            .where("9 * shared >= 4 * (size_a + size_b)").select("a", "b"))
+    pairs = pairs.join(size.toDF("a", "size_a"), "a").join(size.toDF("b", "size_b"), "b")
+
+    def overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+        # Rows that repeat an id and its text count once.
+        return (pairs.join(parts.toDF("a", "fragment", "grams_a"), "a").join(parts.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
+                .select("a", "b", "size_a", "size_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"),
+                        F.size("grams_a").alias("in_a"), F.size("grams_b").alias("in_b")).distinct())
+
+    # Sketches say little about long texts. One fragment shows most of their
+    # false pairs: even if all else were shared, the overlap would not do.
+    refuted = (overlaps(pairs.where(f"size_a >= {64 * SKETCH_WORDS}"), parts.where("fragment = 0"))
+               .where("9 * (shared + least(size_a - in_a, size_b - in_b)) < 4 * (size_a + size_b)").select("a", "b"))
+    return (overlaps(pairs.join(refuted, ["a", "b"], "left_anti"), parts).groupBy("a", "b", "size_a", "size_b")
+            .agg(F.sum("shared").alias("shared")).where("9 * shared >= 4 * (size_a + size_b)").select("a", "b"))
 
 
 def _grouped(docs: DataFrame, n: int) -> DataFrame:
