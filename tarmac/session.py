@@ -58,10 +58,15 @@ def remove_work(spark: SparkSession) -> None:
 
     Call it once the results that read those folders are no longer needed.
     """
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     while _made:
-        path = hadoop(_made.pop())
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        remove_dir(spark, _made[-1])
+
+
+def remove_dir(spark: SparkSession, made: str) -> None:
+    """Delete one folder that ``fresh_dir`` handed out in this process, once nothing reads it any more."""
+    _made.remove(made)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
