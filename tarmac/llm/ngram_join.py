@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.storage import stored
+from tarmac.llm.storage import stored, temporary_tables
 from tarmac.llm.text import distinct_per_text, list_column, ngram_hashes, slices, word_hashes
 from tarmac.session import bounded_broadcast
 
@@ -129,42 +129,38 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, fragments)
     Overlaps are counted fragment by fragment and summed per pair. Only the
     texts of classes that stand in a pair are read again.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    one_each = stored(classes.join(wanted, "set_id").select("set_id", "member.doc_id", "member.text_key"), "ngram-join")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    parts = stored(
-        texts.join(bounded_broadcast(one_each, 2_000_000).toDF("set_id", "id", "key"), F.expr("doc_id <=> id and text_key = key"))
-        .select("set_id", F.posexplode(fragments("text")).alias("fragment", "grams")).where("size(grams) > 0"), "ngram-join")
-    size = classes.select("set_id", "size")
-    pairs = pairs.join(size.toDF("a", "size_a"), "a").join(size.toDF("b", "size_b"), "b")
-
     def overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-        # Rows that repeat an id and its text count once.
-        return (pairs.join(parts.toDF("a", "fragment", "grams_a"), "a").join(parts.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
+        # Each side's n-grams go to its pairs; those are few and move, the lists
+        # of classes without a pair left do not. Rows that repeat an id and its
+        # text count once.
+        side = lambda s: pairs.join(parts.toDF(s, "fragment", f"grams_{s}"), s)
+        return (side("a").join(side("b").select("a", "b", "fragment", "grams_b"), ["a", "b", "fragment"])
                 .select("a", "b", "size_a", "size_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"),
                         F.size("grams_a").alias("in_a"), F.size("grams_b").alias("in_b")).distinct())
 
-    # Sketches say little about long texts. One fragment shows most of their
-    # false pairs: even if all else were shared, the overlap would not do.
-    refuted = (overlaps(pairs.where(f"size_a >= {64 * SKETCH_WORDS}"), parts.where("fragment = 0"))
-               .where("9 * (shared + least(size_a - in_a, size_b - in_b)) < 4 * (size_a + size_b)").select("a", "b"))
-    return (overlaps(pairs.join(refuted, ["a", "b"], "left_anti"), parts).groupBy("a", "b", "size_a", "size_b")
-            .agg(F.sum("shared").alias("shared")).where("9 * shared >= 4 * (size_a + size_b)").select("a", "b"))
+    with temporary_tables(docs.sparkSession, "ngram-join") as keep:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        one_each = keep(classes.join(wanted, "set_id").select("set_id", "member.doc_id", "member.text_key"))
+        texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+        parts = keep(
+            texts.join(bounded_broadcast(one_each, 2_000_000).toDF("set_id", "id", "key"), F.expr("doc_id <=> id and text_key = key"))
+            .select("set_id", F.posexplode(fragments("text")).alias("fragment", "grams")).where("size(grams) > 0"))
 
+        # Sketches say little about long texts. One fragment shows most of their
+        # false pairs: even if all else were shared, the overlap would not do.
+        refuted = (overlaps(pairs.where(f"size_a >= {64 * SKETCH_WORDS}"), parts.where("fragment = 0"))
+                   .where("9 * (shared + least(size_a - in_a, size_b - in_b)) < 4 * (size_a + size_b)").select("a", "b"))
+        left = keep(pairs.join(refuted, ["a", "b"], "left_anti"))
+        return stored(overlaps(left, parts).groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+                      .where("9 * shared >= 4 * (size_a + size_b)").select("a", "b"), "ngram-join")
 
-def _grouped(docs: DataFrame, n: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_key, size of its set, and the first document of its group."""
-    spark = docs.sparkSession
-    common = spark.sparkContext.broadcast(common_ngrams(docs, n))
-    profiles = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), _profile_udf(common, n)("text").alias("p"))
-                      .select("doc_id", "text_key", "p.*"), "ngram-join")
-    classes = stored(
-        profiles.where("size > 0").groupBy("set_id")
-        .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("member"), F.min("size").alias("size"), F.min("centre").alias("centre"), F.first("sketch").alias("sketch")), "ngram-join")
-
-    # N-grams at the head of two classes or more, each with one class as the hub.
-    # A rare n-gram is in few texts. A common one may be in a third of all, so
-    # its hub is found by partial aggregation; there is a bounded number of those.
+
+def _shared_heads(profiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """N-grams at the head of two classes or more: (gram, set_id, hub), with one class as the hub of each n-gram.
+
+    A rare n-gram is in few texts. A common one may be in a third of all, so
+    its hub is found by partial aggregation; there is a bounded number of those.
+    """
     by_gram = Window.partitionBy("gram")
     rare = (profiles.select(F.explode("rare").alias("gram"), "set_id")
             .select("gram", "set_id", F.min("set_id").over(by_gram).alias("hub"), F.max("set_id").over(by_gram).alias("other"))
@@ -172,15 +168,31 @@ def _grouped(docs: DataFrame, n: int) -> DataFrame:
     in_common = profiles.select(F.explode("common").alias("gram"), "set_id", "centre")
     hubs = (in_common.groupBy("gram").agg(F.min("centre").alias("centre"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
             .where("a < b").join(classes.select("centre", F.col("set_id").alias("hub")), "centre").select("gram", "hub"))
-    heads = stored(rare.union(in_common.select("gram", "set_id").join(F.broadcast(hubs), "gram")).distinct(), "ngram-join")
+    return rare.union(in_common.select("gram", "set_id").join(F.broadcast(hubs), "gram")).distinct()
+
+
+def _grouped(docs: DataFrame, n: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_key, size of its set, and the first document of its group."""
+    spark = docs.sparkSession
+    common = spark.sparkContext.broadcast(common_ngrams(docs, n))
+    with temporary_tables(spark, "ngram-join") as keep:
+        profiles = keep(docs.select("doc_id", F.xxhash64("text").alias("text_key"), _profile_udf(common, n)("text").alias("p"))
+                        .select("doc_id", "text_key", "p.*"))
+        rows = stored(profiles.select("doc_id", "text_key", "size", "set_id"), "ngram-join")
+        classes = stored(
+            profiles.where("size > 0").groupBy("set_id")
+            .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("member"), F.min("size").alias("size"),
+                 F.min("centre").alias("centre"), F.first("sketch").alias("sketch")), "ngram-join")
+        heads = stored(_shared_heads(profiles, classes), "ngram-join")
 
     def candidates(pairs: DataFrame) -> DataFrame:
-        return stored(pairs.where(_may_link("x", "y")).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "ngram-join")
+        return stored(pairs.where(_may_link("x", "y")).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"),
+                                                          F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b")).distinct(), "ngram-join")
 
     c = classes.select("set_id", "size", "sketch")
     to_hub = heads.where("set_id != hub").select("set_id", "hub").distinct()
     pairs = candidates(to_hub.join(c.alias("x"), "set_id").join(c.alias("y"), F.expr("hub = y.set_id")))
-    links = stored(_verified(pairs, classes, docs, _fragment_udf(common, n)), "ngram-join")
+    links = _verified(pairs, classes, docs, _fragment_udf(common, n))
 
     # Then all pairs that share an n-gram and are not yet connected.
     groups = stored(connected_components(links), "ngram-join")
@@ -196,8 +208,7 @@ def _grouped(docs: DataFrame, n: int) -> DataFrame:
     members = (classes.join(groups, classes.set_id == groups.node, "left")
                .select("set_id", "member", F.coalesce("component", "set_id").alias("component")))
     first = members.groupBy("component").agg(F.min("member").alias("first"))
-    return (profiles.select("doc_id", "text_key", "size", "set_id")
-            .join(members.join(first, "component").select("set_id", "first"), "set_id", "left").drop("set_id"))
+    return (rows.join(members.join(first, "component").select("set_id", "first"), "set_id", "left").drop("set_id"))
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5) -> DataFrame:
