@@ -63,14 +63,28 @@ def read_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "plane_registry")
 
 
-def read_feed_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+# Stands for a quoted empty field while a file is read: only unquoted ones are null.
+_QUOTED_EMPTY = "\0"
+
+
+def _read_csv(spark: SparkSession, path: str, infer_schema: bool, line_breaks: bool) -> DataFrame:
+    raw = spark.read.csv(path, header=True, inferSchema=infer_schema, multiLine=line_breaks, escape='"', emptyValue=_QUOTED_EMPTY,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    text = {name for name, kind in raw.dtypes if kind == "string"}
+    plain = lambda c: F.when(c == _QUOTED_EMPTY, "").otherwise(c)
+    return raw.select(*[plain(F.col(f"`{c}`")).alias(c) if c in text else F.col(f"`{c}`") for c in raw.columns])
+
+
+def read_feed_csv(spark: SparkSession, path: str, infer_schema: bool = False, line_breaks: bool = False) -> DataFrame:
     """Delivered on-time CSV files, bound by header name.
 
     Text fields stay text; the few fields the feed types (ids, year, flags,
     delivery time) are cast by name when present. Columns missing from a
     delivery come back as null, so downstream code sees one stable shape.
+    With ``line_breaks``, quoted fields may hold line breaks; each file is then
+    read by one task, so leave it off for large files without any.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=infer_schema)
+    raw = _read_csv(spark, path, infer_schema, line_breaks)
     present_cols = set(raw.columns)
     cols = []
     for name in FEED_COLUMNS:
@@ -85,6 +99,6 @@ def read_feed_csv(spark: SparkSession, path: str, infer_schema: bool = False) ->
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """The carrier lookup CSV (header Code, Description), all text."""
-    return spark.read.csv(path, header=True, inferSchema=False).select(
+    return _read_csv(spark, path, infer_schema=False, line_breaks=True).select(
         F.col("Code").cast("string"), F.col("Description").cast("string")
     )

@@ -41,6 +41,17 @@ def write_single_csv(report: DataFrame, path: str) -> str:
     return path
 
 
+def write_table_csv(df: DataFrame, path: str) -> str:
+    """Write any table as CSV files with headers that keep every value.
+
+    Null is an unquoted empty field, empty text a quoted one. All columns are
+    written as text, timestamps to the microsecond.
+    """
+    text = df.select(*[df[f"`{c}`"].cast("string").alias(c) for c in df.columns])
+    text.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return path
+
+
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a report written by :func:`write_single_csv`, header included."""
     return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from tarmac.sources.feed import FEED_COLUMNS, read_feed_csv, read_lookup_csv
-from tarmac.sources.sinks import read_report_csv, write_single_csv
+from tarmac.sources.sinks import read_report_csv, write_single_csv, write_table_csv
 
 
 def test_feed_csv_binds_by_header_name(spark):
@@ -52,3 +52,11 @@ def test_report_csv_reads_back_exactly(spark):
     for _ in range(2):  # the second run replaces the first
         write_single_csv(report, os.path.join(folder, "r"))
     assert sorted(r[0] for r in read_report_csv(spark, os.path.join(folder, "r")).collect()) == sorted(names)
+
+
+def test_csv_tables_keep_every_value(spark, tmp_path):
+    # Made-up names with the characters that CSV files tend to lose.
+    rows = [("A", None), ("B", ""), ("C", " both ends "), ("D", 'a "quoted", \\name'), ("E", "two\nlines\r\nmore"), ("F", "NA"), ("", "\\"), (None, '"')]
+    path = write_table_csv(spark.createDataFrame(rows, "Code string, Description string").select("Description", "Code"), str(tmp_path / "csv"))
+    key = lambda r: tuple(map(repr, r))
+    assert sorted(map(tuple, read_lookup_csv(spark, path).collect()), key=key) == sorted(rows, key=key)
