@@ -192,18 +192,16 @@ def diverted_flights_report(records: DataFrame) -> DataFrame:
 def taxi_time_report(records: DataFrame) -> DataFrame:
     """Mean taxi-out per departure airport and taxi-in per arrival airport.
 
-    Departures and arrivals are unioned as (airport, out, in) rows and
-    aggregated once, instead of aggregating twice and joining.
+    Each record gives an (airport, out, in) row for either end of the flight,
+    so the records are read once and aggregated once.
     """
-    taxi_out = lenient_float("TaxiOut").cast("double")
-    taxi_in = lenient_float("TaxiIn").cast("double")
-    deps = records.select(
-        F.col("Origin").alias("Airport"), taxi_out.alias("out"), F.lit(None).cast("double").alias("in_")
-    ).where(F.col("Airport").isNotNull() & F.col("out").isNotNull())
-    arrs = records.select(
-        F.col("Dest").alias("Airport"), F.lit(None).cast("double").alias("out"), taxi_in.alias("in_")
-    ).where(F.col("Airport").isNotNull() & F.col("in_").isNotNull())
-    return deps.unionByName(arrs).groupBy("Airport").agg(
+    none = F.lit(None).cast("double")
+    ends = records.select("Origin", "Dest", lenient_float("TaxiOut").cast("double").alias("_out"), lenient_float("TaxiIn").cast("double").alias("_in"))
+    rows = ends.select(F.inline(F.array(
+        F.struct(F.col("Origin").alias("Airport"), F.col("_out").alias("out"), none.alias("in_")),
+        F.struct(F.col("Dest").alias("Airport"), none.alias("out"), F.col("_in").alias("in_")),
+    ))).where("Airport is not null and (out is not null or in_ is not null)")
+    return rows.groupBy("Airport").agg(
         F.count("out").alias("Departures"),
         F.avg("out").alias("AvgTaxiOut"),
         F.count("in_").alias("Arrivals"),

@@ -415,9 +415,10 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     train_rows = keyed_labelled(spark, data_dir).where(F.col("side") == "train")
-    vals = train_rows.select(F.lit("CarrierCode").alias("ColumnName"), F.col("CarrierCode").alias("Value")).unionByName(
-        train_rows.select(F.lit("Origin").alias("ColumnName"), F.col("Origin").alias("Value"))
-    )
+    vals = train_rows.select(F.inline(F.array(
+        F.struct(F.lit("CarrierCode").alias("ColumnName"), F.col("CarrierCode").alias("Value")),
+        F.struct(F.lit("Origin").alias("ColumnName"), F.col("Origin").alias("Value")),
+    )))
     # One row per (column, value), null included: materialised once.
     counted = checkpointed(vals.groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("Rows")))
     known = counted.where(F.col("Value").isNotNull())
