@@ -8,12 +8,15 @@ SQL over the raw tables (DuckDB dialect) and serve as independent checks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import reports
 from tarmac.operators.cleaning import clean_flights, matched_carriers
 from tarmac.functions.casts import lenient_int
 from tarmac.plans.common import clean
+from tarmac.session import fresh_dir
 from tarmac.sources.feed import read_carriers, read_flights, read_planes
+from tarmac.sources.sinks import store_and_reload
 
 # Clean flight table in SQL: exact carrier match, lenient number reading,
 # strict date parts, required-field rule.
@@ -251,13 +254,14 @@ def true_cancel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the three reports account for every clean flight.
 
-    The reports and the clean row count come from one grouping-sets pass,
-    materialised once (a few thousand rows), so the feed is read once.
+    The clean flights are stored once, with only the columns the reports use;
+    each report is then built from them on its own, as it is for its readers.
     """
-    from tarmac.session import checkpointed
-
-    r = reports.delay_reports(clean(spark, data_dir), stored=checkpointed)
-    return reports.report_reconciliation(r["total"], r["daily"], r["carrier"], r["airport"])
+    columns = ["FlightDate", "CarrierName", "Origin", "DepDelay", "ArrDelay", "Cancelled"]
+    flights = store_and_reload(clean(spark, data_dir).select(*columns), fresh_dir(spark, "reconciliation"))
+    return reports.report_reconciliation(
+        flights.agg(F.count(F.lit(1)).alias("CleanRows")), reports.daily_delay_report(flights),
+        reports.carrier_delay_report(flights), reports.airport_departure_report(flights))
 
 
 def aircraft_age_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +289,7 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     order (replacing earlier output) and checked by reading the file back:
     the header line as written and the data rows.
     """
-    from tarmac.session import checkpointed, fresh_dir
+    from tarmac.session import checkpointed
     from tarmac.sources.sinks import read_report_csv, write_single_csv
 
     root = fresh_dir(spark, "report_csv")

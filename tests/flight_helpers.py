@@ -47,15 +47,15 @@ def _sort_key(r):
     return tuple(out)
 
 
-def _close(a, b, tol):
+def _close(a, b, tol, absolute=False):
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        return abs(a - b) <= tol * max(1.0, abs(b))
+        return abs(a - b) <= tol * (1.0 if absolute else max(1.0, abs(b)))
     if isinstance(a, float) and isinstance(b, int) or isinstance(b, float) and isinstance(a, int):
-        return abs(a - b) <= tol * max(1.0, abs(b))
+        return abs(a - b) <= tol * (1.0 if absolute else max(1.0, abs(b)))
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, tol, absolute) for x, y in zip(a, b))
     return a == b
 
 
@@ -63,15 +63,15 @@ def rows_of(df):
     return [tuple(r) for r in df.collect()]
 
 
-def same_rows(got, expected, tol: float = 1e-6, ordered: bool = False) -> None:
-    """Assert two row lists hold the same rows, floats within ``tol``."""
+def same_rows(got, expected, tol: float = 1e-6, ordered: bool = False, absolute: bool = False) -> None:
+    """Assert two row lists hold the same rows, floats within ``tol``, relative to large ones unless ``absolute``."""
     g = [tuple(_norm(v) for v in r) for r in got]
     e = [tuple(_norm(v) for v in r) for r in expected]
     if not ordered:
         g, e = sorted(g, key=_sort_key), sorted(e, key=_sort_key)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     for a, b in zip(g, e):
-        assert _close(a, b, tol), f"{a} != {b}"
+        assert _close(a, b, tol, absolute), f"{a} != {b}"
 
 
 FEED_DEFAULTS = {

@@ -11,6 +11,9 @@ from tarmac.plans import analysis, feed, modelling, reporting
 
 # (query function, SQL, float tolerance); rounded reports may differ by one
 # unit in the last place where a mean lies within 1e-9 of a half.
+# Two-decimal figures may differ by one hundredth where a mean lies on a half.
+ROUNDED = 0.0101
+
 CASES = {
     "lenient_casts": (feed.lenient_casts, feed.LENIENT_CASTS_SQL, 1e-9),
     "flight_date_build": (feed.flight_date_build, feed.FLIGHT_DATE_BUILD_SQL, 1e-9),
@@ -32,9 +35,9 @@ CASES = {
     "column_quality_profile": (feed.column_quality_profile, feed.COLUMN_QUALITY_PROFILE_SQL, 1e-9),
     "late_delivery_audit": (feed.late_delivery_audit, feed.LATE_DELIVERY_AUDIT_SQL, 1e-9),
     "natural_key_conflicts": (feed.natural_key_conflicts, feed.NATURAL_KEY_CONFLICTS_SQL, 1e-9),
-    "daily_delay_report": (reporting.daily_delay_report, reporting.DAILY_DELAY_REPORT_SQL, 0.0101),
-    "carrier_delay_report": (reporting.carrier_delay_report, reporting.CARRIER_DELAY_REPORT_SQL, 0.0101),
-    "airport_departure_report": (reporting.airport_departure_report, reporting.AIRPORT_DEPARTURE_REPORT_SQL, 0.0101),
+    "daily_delay_report": (reporting.daily_delay_report, reporting.DAILY_DELAY_REPORT_SQL, ROUNDED),
+    "carrier_delay_report": (reporting.carrier_delay_report, reporting.CARRIER_DELAY_REPORT_SQL, ROUNDED),
+    "airport_departure_report": (reporting.airport_departure_report, reporting.AIRPORT_DEPARTURE_REPORT_SQL, ROUNDED),
     "route_delay_report": (reporting.route_delay_report, reporting.ROUTE_DELAY_REPORT_SQL, 1e-9),
     "top_delayed_routes": (reporting.top_delayed_routes, reporting.TOP_DELAYED_ROUTES_SQL, 1e-9),
     "hourly_delay_profile": (reporting.hourly_delay_profile, reporting.HOURLY_DELAY_PROFILE_SQL, 1e-9),
@@ -45,7 +48,7 @@ CASES = {
     "carrier_origin_rollup": (reporting.carrier_origin_rollup, reporting.CARRIER_ORIGIN_ROLLUP_SQL, 1e-9),
     "monthly_carrier_pivot": (reporting.monthly_carrier_pivot, reporting.MONTHLY_CARRIER_PIVOT_SQL, 1e-9),
     "carrier_month_rank": (reporting.carrier_month_rank, reporting.CARRIER_MONTH_RANK_SQL, 1e-9),
-    "true_cancel_rate": (reporting.true_cancel_rate, reporting.TRUE_CANCEL_RATE_SQL, 0.0101),
+    "true_cancel_rate": (reporting.true_cancel_rate, reporting.TRUE_CANCEL_RATE_SQL, ROUNDED),
     "report_reconciliation": (reporting.report_reconciliation, reporting.REPORT_RECONCILIATION_SQL, 1e-9),
     "aircraft_age_delay": (reporting.aircraft_age_delay, reporting.AIRCRAFT_AGE_DELAY_SQL, 1e-9),
     "report_csv_export": (reporting.report_csv_export, reporting.REPORT_CSV_EXPORT_SQL, 1e-9),
@@ -85,4 +88,4 @@ FOLDERS = ["sf0.001"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
 def test_query_matches_sql(spark, name, folder):
     query, sql, tol = CASES[name]
     d = data_dir(folder)
-    same_rows([tuple(r) for r in query(spark, d).collect()], duck(sql, d), tol=tol)
+    same_rows([tuple(r) for r in query(spark, d).collect()], duck(sql, d), tol=tol, absolute=tol == ROUNDED)
