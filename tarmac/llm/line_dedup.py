@@ -78,20 +78,21 @@ def _common_order(a: dict[int, int], b: dict[int, int]) -> list[tuple[int, int]]
 def _repeated(a: list[dict], b: list[dict], min_words: int) -> list[int]:
     """Line numbers of ``a`` inside aligned blocks of ``min_words`` or more.
 
-    Lines are given by position, hash and words, and only those that other
-    documents share; a block ends where either document has a line between.
+    Lines are given by rank among the lines that are not blank, line number,
+    hash and words, and only those that other documents share. A block ends
+    where either document has a line between; blank lines belong to it.
     """
     found: list[int] = []
     run: list[dict] = []
 
     def close():
         if sum(line["words"] for line in run) >= min_words:
-            found.extend(line["at"] for line in run)
+            found.extend(range(run[0]["at"], run[-1]["at"] + 1))
         run.clear()
 
     for x, y, n in patience_blocks([line["hash"] for line in a], [line["hash"] for line in b]):
         for k in range(n):
-            if not k or a[x + k]["at"] != a[x + k - 1]["at"] + 1 or b[y + k]["at"] != b[y + k - 1]["at"] + 1:
+            if not k or a[x + k]["rank"] != a[x + k - 1]["rank"] + 1 or b[y + k]["rank"] != b[y + k - 1]["rank"] + 1:
                 close()
             run.append(a[x + k])
     close()
@@ -104,14 +105,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     A document's key is (doc_id, hash of its text); earlier means a smaller key.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("doc")
-    lines = (docs.where("text is not null").select(key, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .where(F.length(F.trim("line")) > 0)
-             .select("doc", "at", F.xxhash64("line").alias("hash"), F.size(F.split(F.trim("line"), " +")).alias("words")))
+    numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
+    lines = (docs.where("text is not null").select(key, F.posexplode(F.filter(numbered, lambda x: x.line.rlike(r"\S"))).alias("rank", "x"))
+             .select("doc", "rank", "x.at", F.xxhash64("x.line").alias("hash"), F.size(F.split(F.trim("x.line"), " +")).alias("words")))
     # The earliest holder of each line that more than one document has.
     first = (lines.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
              .where("first != last").select("hash", "first"))
     shared = stored(lines.join(first, "hash").distinct(), "line-dedup")
-    pages = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "hash", "words"))).alias("lines"))
+    pages = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("rank", "at", "hash", "words"))).alias("lines"))
     pairs = shared.where("doc != first").groupBy("doc", "first").agg(F.max("words").alias("words")).select("doc", "first")
     both = pairs.join(pages, "doc").join(pages.select(F.col("doc").alias("first"), F.col("lines").alias("earlier")), "first")
 
@@ -127,8 +128,9 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
     """``docs`` with passages deleted that an earlier document holds too.
 
     A passage is a block of whole lines with ``min_words`` or more in all, next
-    to each other in both documents. Earlier means a smaller doc_id. Documents
-    of which no word is left are dropped; null, empty and blank texts stay as
+    to each other in both documents but for blank lines, which are deleted with
+    it. Earlier means a smaller doc_id. Documents of which no word is left are
+    dropped; null, empty and blank texts stay as
     they are. Rows that repeat an id and its text count as one document and get
     the same result. Columns are those of ``docs``.
     """
@@ -137,4 +139,4 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
     columns = docs.columns
     return (docs.join(cuts, F.expr("doc_id <=> `cut id` and xxhash64(text) = `cut key`"), "left")
             .withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept))
-            .where("repeated is null or length(trim(text)) > 0").select(*columns))
+            .where(F.col("repeated").isNull() | F.col("text").rlike(r"\S")).select(*columns))

@@ -81,6 +81,13 @@ def test_passages_are_removed_from_the_later_document(odd, empty):
     assert line_dedup.without_repeated_passages(empty).columns == odd.columns
 
 
+def test_passages_go_on_after_blank_lines(spark):
+    a, b, c = (words(k, 30) for k in (20, 21, 22))
+    texts = ["\n\n".join([a, b, c]), "\n".join(["start", "", a, "", " ", b, c, "", "end"]), "\n\n" + "\n\n\n".join([a, b, c]) + "\n\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(line_dedup.without_repeated_passages(docs).collect()) == {0: texts[0], 1: "start\n\n\nend"}
+
+
 def test_patience_blocks_align_equal_runs():
     draw = random.Random(5)
     for _ in range(200):
