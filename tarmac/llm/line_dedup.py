@@ -1,11 +1,12 @@
 """Passages that repeat across documents, removed by pairwise line alignment.
 
-Documents that overlap are found through their shared lines: a later document
-is paired with the earliest one that holds the same line, so a line in many
-documents gives as many pairs, not their square. Each pair is aligned by
-patience diff: lines found once on both sides are anchors in common order, and
-the gaps between anchors are aligned the same way. Long aligned blocks are then
-deleted from the later document.
+Documents that overlap are found through runs of lines just long enough to be a
+passage: a later document is paired with the earliest one that holds the same
+run, so a run in many documents gives as many pairs, not their square. Each pair
+is aligned by patience diff: lines found once on both sides are anchors in
+common order, and the gaps between anchors are aligned the same way. Long
+aligned blocks are then deleted from the later document, and so are the common
+runs that stand in another order and escape the alignment.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,28 @@ def _common_order(a: dict[int, int], b: dict[int, int]) -> list[tuple[int, int]]
     return out[::-1]
 
 
+def _runs(lines: list[dict], min_words: int) -> list[dict]:
+    """The shortest runs of ``min_words`` from each line on, and up to each line.
+
+    Every longer passage is covered by the runs inside it. A run has the numbers
+    of its first and last line, and a hash of its lines.
+    """
+    found: set[tuple[int, int]] = set()
+    start = total = 0
+    for end, line in enumerate(lines):
+        if end and line["rank"] != lines[end - 1]["rank"] + 1:
+            start, total = end, 0
+        total += line["words"]
+        while start < end and total - lines[start]["words"] >= min_words:
+            if total - line["words"] < min_words:  # this line is the first to complete the run
+                found.add((start, end))
+            total -= lines[start]["words"]
+            start += 1
+        if total >= min_words:
+            found.add((start, end))
+    return [{"start": lines[i]["at"], "end": lines[k]["at"], "run": hash(tuple(line["hash"] for line in lines[i : k + 1]))} for i, k in sorted(found)]
+
+
 def _repeated(a: list[dict], b: list[dict], min_words: int) -> list[int]:
     """Line numbers of ``a`` inside aligned blocks of ``min_words`` or more.
 
@@ -108,19 +132,28 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
     lines = (docs.where("text is not null").select(key, F.posexplode(F.filter(numbered, lambda x: x.line.rlike(r"\S"))).alias("rank", "x"))
              .select("doc", "rank", "x.at", F.xxhash64("x.line").alias("hash"), F.size(F.split(F.trim("x.line"), " +")).alias("words")))
-    # The earliest holder of each line that more than one document has.
-    first = (lines.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-             .where("first != last").select("hash", "first"))
-    shared = stored(lines.join(first, "hash").distinct(), "line-dedup")
+    common = lines.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last").select("hash")
+    shared = stored(lines.join(common, "hash").distinct(), "line-dedup")
     pages = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("rank", "at", "hash", "words"))).alias("lines"))
-    pairs = shared.where("doc != first").groupBy("doc", "first").agg(F.max("words").alias("words")).select("doc", "first")
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("run", pa.int64())]))
+
+    @F.arrow_udf("array<struct<start: int, end: int, run: long>>")
+    def runs_of(lines: pa.Array) -> pa.Array:
+        return pa.array([_runs(x.as_py(), min_words) for x in lines], kind)
+
+    runs = stored(pages.select("doc", F.inline(runs_of("lines"))), "line-dedup")
+    # The earliest holder of each run that more than one document has.
+    holders = (runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+               .where("first != last").select("run", "first"))
+    pairs = runs.join(holders, "run").where("doc != first").groupBy("doc", "first").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     both = pairs.join(pages, "doc").join(pages.select(F.col("doc").alias("first"), F.col("lines").alias("earlier")), "first")
 
     @F.pandas_udf("array<int>")
-    def repeated(later: pd.Series, earlier: pd.Series) -> pd.Series:
-        return pd.Series([_repeated(a, b, min_words) for a, b in zip(later, earlier)])
+    def repeated(later: pd.Series, earlier: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([sorted({*_repeated(a, b, min_words), *(at for r in common for at in range(r["start"], r["end"] + 1))})
+                          for a, b, common in zip(later, earlier, runs)])
 
-    return (both.select("doc", F.explode(repeated("lines", "earlier")).alias("at"))
+    return (both.select("doc", F.explode(repeated("lines", "earlier", "runs")).alias("at"))
             .groupBy("doc").agg(F.collect_set("at").alias("repeated")))
 
 

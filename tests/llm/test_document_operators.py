@@ -88,6 +88,27 @@ def test_passages_go_on_after_blank_lines(spark):
     assert dict(line_dedup.without_repeated_passages(docs).collect()) == {0: texts[0], 1: "start\n\n\nend"}
 
 
+def test_every_passage_of_any_earlier_document_is_removed(spark):
+    lines = [words(k, 20) for k in range(30, 34)]
+    texts = ["\n".join([*lines[:2], "between", *lines[2:]]), "\n".join(lines), "\n".join([*lines, "end"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(line_dedup.without_repeated_passages(docs).collect()) == {0: texts[0], 1: texts[1], 2: "end"}
+    # Few different lines in any order, against a comparison of all runs of all documents.
+    draw = random.Random(8)
+    known = [words(k, k % 4 + 1) for k in range(8)]
+    texts = [[draw.choice(known) for _ in range(draw.randint(1, 9))] for _ in range(60)]
+    runs = lambda t: {(i, k): tuple(t[i:k]) for k in range(len(t) + 1) for i in range(k) if len(" ".join(t[i:k]).split()) >= 9}
+    expected, held = {}, set()
+    for n, t in enumerate(texts):
+        cut = {at for (i, k), run in runs(t).items() if run in held for at in range(i, k)}
+        held |= set(runs(t).values())
+        if len(cut) < len(t):
+            expected[n] = "\n".join(line for at, line in enumerate(t) if at not in cut)
+    docs = spark.createDataFrame([(n, "\n".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    assert dict(line_dedup.without_repeated_passages(docs, 9).collect()) == expected
+    assert sum(map(len, expected.values())) < sum(len("\n".join(t)) for t in texts)
+
+
 def test_patience_blocks_align_equal_runs():
     draw = random.Random(5)
     for _ in range(200):
