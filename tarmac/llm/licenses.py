@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import difflib
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from functools import lru_cache
 
 import pyarrow as pa
@@ -47,8 +49,9 @@ NOTICES = {
     "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
 }
-# A block can only be a notice if a line has one of these.
+# Every notice has one of these.
 MARKS = ("licen", "permission", "redistribut", "free software")
+_MARK = re.compile("|".join(MARKS), re.IGNORECASE)
 _WORD = re.compile(r"[\w.-]*\w")
 MIN_REDUCTION = 0.3
 MIN_WORDING = 0.8
@@ -94,39 +97,72 @@ def identify(block: str) -> tuple[str, float, float, tuple[str, ...]] | None:
     return best and best[1]
 
 
+@lru_cache(1)
+def _forms() -> tuple[list[tuple[list[str], Counter]], int]:
+    """Every form's words with their counts, and the number of words in the longest."""
+    forms = [_WORD.findall(form.lower()) for forms in _templates().values() for form in forms]
+    return [(form, Counter(form)) for form in forms], max(map(len, forms))
+
+
+def _best_place(words: list[str]) -> tuple[int, int] | None:
+    """Where the closest wording stands among ``words``: its first word and the one after its last."""
+    counts, best = Counter(words), None
+    for form, needed in _forms()[0]:
+        if (needed & counts).total() < MIN_WORDING * len(form):
+            continue
+        score = top = 0
+        start = end = first = last = 0
+        # The stretch with the most words of the form, less what is put in between.
+        for _, at, size in difflib.SequenceMatcher(None, form, words, autojunk=False).get_matching_blocks()[:-1]:
+            score -= at - last
+            if score <= 0:
+                score, first = 0, at
+            score, last = score + size, at + size
+            if score > top:
+                top, start, end = score, first, last
+        if top >= MIN_WORDING * len(form) and (best is None or 2 * top - len(form) > best[0]):
+            best = 2 * top - len(form), (start, end)
+    return best and best[1]
+
+
 def notices(text: str) -> list[dict]:
-    """License notices of a text: code point span, license, and how well it fits."""
-    low = text.lower()
-    if not any(mark in low for mark in MARKS):
+    """License notices of a text: code point span of whole lines, license, and how well it fits.
+
+    Around each mark, the closest wording is looked for among all words that a
+    notice could reach, on marked lines or not. The lines that hold it are then
+    confirmed as a notice.
+    """
+    if not _MARK.search(text):
         return []
-    found, at, block, start, gap = [], 0, [], 0, 0
-
-    def close():
-        # A notice ends with a marked line. Its lines stand together; one that
-        # is a notice alone counts alone.
-        del block[len(block) - gap :]
-        whole = identify(" ".join(block)) if len(block) > 1 else None
-        place = start
-        for part in [block] if whole else [[line] for line in block]:
-            length = len("\n".join(part))
-            if hit := whole or identify(part[0]):
-                found.append({"license": hit[0], "start": place, "end": place + length, "reduction": hit[1], "wording": hit[2], "differences": list(hit[3])})
-            place += length + 1
-        block.clear()
-
-    for line in text.split("\n"):
-        marked = any(mark in line.lower() for mark in MARKS)
-        if marked and not block:
-            start = at
-        if marked or block and gap < 2 and line.strip():
-            block.append(line)
-            gap = 0 if marked else gap + 1
-        elif block:
-            close()
-            gap = 0
-        at += len(line) + 1
-    if block:
-        close()
+    spans = [m.span() for m in _WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in spans]
+    starts, reach = [a for a, _ in spans], _forms()[1]
+    ended = text + "\n"
+    found: list[dict] = []
+
+    def add(start: int, end: int) -> bool:
+        if hit := identify(text[start:end].replace("\n", " ")):
+            found.append({"license": hit[0], "start": start, "end": end, "reduction": hit[1], "wording": hit[2], "differences": list(hit[3])})
+        return bool(hit)
+
+    done = 0
+    for mark in _MARK.finditer(text):
+        if mark.start() < done:
+            continue
+        at = bisect_right(starts, mark.start()) - 1
+        low, high = max(bisect_left(starts, done), at - 2 * reach), at + 2 * reach
+        while place := _best_place(words[low:high]):
+            first, last = low + place[0], low + place[1]
+            if first <= at < last:
+                break
+            # Another notice, which has marks of its own.
+            low, high = (low, first) if first > at else (last, high)
+        line = text.rfind("\n", 0, mark.start()) + 1, ended.index("\n", mark.start())
+        whole = place and (max(done, text.rfind("\n", 0, starts[first]) + 1), ended.index("\n", spans[last - 1][1]))
+        if whole and add(*whole):
+            done = whole[1]
+        elif line[0] >= done and whole != line and add(*line):
+            done = line[1]
     return found
 
 
