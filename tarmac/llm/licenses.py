@@ -29,6 +29,7 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
@@ -39,18 +40,34 @@ NAMES = {
 }
 # Sentences that short notices put around the name.
 SENTENCES = ["Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.", "Licensed under {}."]
+_BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD = (f"{_BSD_OPENING}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_GNU = ("This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} Public License as published by "
+        "the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version.")
+_CREATIVE = ("This work is licensed under the Creative Commons {0} 4.0 International License. To view a copy of this license, "
+             "visit http://creativecommons.org/licenses/{1}/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA.")
 # Opening words of the notices that the licenses ask for.
 NOTICES = {
     "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0',
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
-    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "GPL-2.0": _GNU.format("program", ";", "General", ";", "2"),
+    "GPL-3.0": _GNU.format("program", ":", "General", ",", "3"),
+    "LGPL-2.1": _GNU.format("library", ";", "Lesser General", ";", "2.1"),
+    "LGPL-3.0": _GNU.format("library", ":", "Lesser General", ",", "3"),
+    "AGPL-3.0": _GNU.format("program", ":", "Affero General", ",", "3"),
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "CC-BY-4.0": _CREATIVE.format("Attribution", "by"),
+    "CC-BY-SA-4.0": _CREATIVE.format("Attribution-ShareAlike", "by-sa"),
+    "CC-BY-NC-4.0": _CREATIVE.format("Attribution-NonCommercial", "by-nc"),
+    "CC-BY-ND-4.0": _CREATIVE.format("Attribution-NoDerivatives", "by-nd"),
 }
 # Every notice has one of these.
-MARKS = ("licen", "permission", "redistribut", "free software")
+MARKS = ("licen", "permission", "redistribut", "free software", "waived")
 _MARK = re.compile("|".join(MARKS), re.IGNORECASE)
 _WORD = re.compile(r"[\w.-]*\w")
 MIN_REDUCTION = 0.3
@@ -59,7 +76,9 @@ MIN_WORDING = 0.8
 
 def _templates() -> dict[str, list[str]]:
     short = {name: [s.format(n) for n in names for s in SENTENCES] for name, names in NAMES.items()}
-    return {name: [*forms, *([NOTICES[name]] if name in NOTICES else [])] for name, forms in short.items()}
+    # The opening alone, without conditions, is taken for the more common BSD license.
+    short["BSD-3-Clause"].append(_BSD_OPENING)
+    return {name: [*forms, NOTICES[name]] for name, forms in short.items()}
 
 
 @lru_cache(1)

@@ -201,13 +201,14 @@ def test_license_notices_tell_versions_apart(spark, odd, empty):
 
 
 def test_wrapped_license_notices_are_found_whole():
+    assert licenses.NOTICES.keys() == licenses.NAMES.keys()
     for name, notice in licenses.NOTICES.items():
         for prefix, width in (("", 72), ("# ", 60)):
             body = "\n".join(prefix + line for line in textwrap.wrap(notice, width))
             file = f"{prefix}Copyright 2020 the authors\n{prefix}\n{body}\n{prefix}\nimport os\nprint('some code')\n"
             assert [(n["license"], file[n["start"] : n["end"]]) for n in licenses.notices(file)] == [(name, body)]
-    both = "Released under the MIT License.\n" + "\n".join(textwrap.wrap(licenses.NOTICES["GPL-3.0"], 70))
-    assert [n["license"] for n in licenses.notices(both)] == ["MIT", "GPL-3.0"]
+    both = "Released under the MIT License.\n" + "\n".join(textwrap.wrap(licenses.NOTICES["AGPL-3.0"], 70))
+    assert [n["license"] for n in licenses.notices(both)] == ["MIT", "AGPL-3.0"]
 
 
 def test_secrets_by_pattern_and_by_model(spark, odd, empty):
