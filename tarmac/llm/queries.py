@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,16 +49,14 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document placed in training sequences of 2,048 to 32,768 bytes."""
-    return packing.pack(read_table(spark, folder, "documents"))
+    """Every document, with an end token, placed in training sequences of 2,048 to 32,768 tokens."""
+    return packing.pack(read_table(spark, folder, "documents"), tokens.token_count(spark, tokens.standard_tokenizer()) + 1)
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token-id files and return each one's position, length and checksum."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        tokenizer = file.read()
     path = fresh_dir(spark, "tokens")
-    tokens.write_tokens(read_table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    tokens.write_tokens(read_table(spark, folder, "documents"), path, tokens.standard_tokenizer(), end_id=2)
     return tokens.token_digests(spark, path)
 
 

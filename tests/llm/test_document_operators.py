@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import (decontamination, fingerprint, licenses, line_dedup, ngram_join, packing, quality, secret_scan, text, tokens,
-                        toxicity)
+import corpus_pipeline
+from tarmac.llm import (decontamination, fingerprint, licenses, line_dedup, ngram_join, packing, quality, queries, secret_scan, text,
+                        tokens, toxicity)
 from tarmac.llm.components import connected_components
 from tarmac.session import fresh_dir
 
@@ -144,6 +145,17 @@ def test_packing_places_every_byte_once(odd, empty):
     assert packing.pack(empty).count() == 0
 
 
+def test_sequences_are_filled_with_tokens(spark, odd, tmp_path):
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    coded = tokens.CachedEncoder(tokenizer()).encode([r.text or "" for r in odd.collect()])
+    expected = sorted(len(ids) // 2 + 1 for ids in coded)
+    for packed in (queries.packed_sequences(spark, str(tmp_path)), corpus_pipeline.pack_sequences(spark, odd, str(tmp_path))):
+        by_doc: dict = {}
+        for r in packed.collect():
+            by_doc.setdefault(r.doc_id, []).append(r.length)
+        assert sum(map(sum, by_doc.values())) == sum(expected) and by_doc[9] == [len(coded[9]) // 2 + 1]
+
+
 def test_fingerprints_show_equality_and_edits(odd):
     lines = [words(k, 25) for k in range(40)]
     a = "\n".join(lines)
