@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, licenses, line_dedup, ngram_join, packing, quality, secret_scan, tokens, toxicity
+from tarmac.llm import alignment, decontamination, hard_negatives, licenses, line_dedup, ngram_join, packing, quality, secret_scan, token_counts, tokens, toxicity
 from tarmac.llm.storage import read_table
 from tarmac.session import fresh_dir
 
@@ -73,3 +75,27 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
                         F.sha2(joined(F.filter("secrets", lambda s: s.kind != "model")), 256).alias("base_sha256"), joined("secrets").alias("spans"))
+
+
+def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its size in bytes and tokens, and whether it exceeds 512 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, tokens.standard_tokenizer()).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how its byte-level BPE tokens relate to its SentencePiece tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return alignment.aligned_documents(read_table(spark, folder, "documents"), tokens.standard_tokenizer(), pieces)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three hard negatives for each of five positives of every 50th vector.
+
+    The label of every seventh vector is moved on by one first, which stands for wrong labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read_table(spark, folder, "embeddings").where(finite).select("vec_id", label.alias("label"), hard_negatives.whole_numbers("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
