@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from tarmac.llm.pretokens import ByteLevelBPE, parts, words
 from tarmac.llm.storage import stored
 
-PORTION_CHARS = 4 << 20
+PORTION_CHARS = 2 << 20
 # Words that a Python worker remembers, at most; then it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 class Aligner:
@@ -84,7 +84,7 @@ class Aligner:
             self._learn(others, together=1)
 
     def _align(self, found: list[str], a: np.ndarray, b: np.ndarray) -> None:
-        """Remember for each word: A tokens, B tokens, groups, the groups in writing, and the linked pairs as a * size of B + b."""
+        """Remember for each word: A tokens, B tokens, groups, the groups in writing, and the linked pairs as 64-bit a * size of B + b."""
         a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
         ends, times = np.unique(np.concatenate([a_ends, b_ends]), return_counts=True)
         pairs = a[np.searchsorted(a_ends, ends)] * len(self.b_bytes) + b[np.searchsorted(b_ends, ends)]
@@ -98,7 +98,8 @@ class Aligner:
         cuts = [np.searchsorted(x, word_ends, "right") for x in (a_ends, b_ends, shared, ends)]
         signs = np.cumsum(self.written_lengths[codes])[cuts[0] + cuts[1] - 1]
         counts = [np.diff(c, prepend=0).tolist() for c in cuts[:3]]
-        bounds = [[0, *c.tolist()] for c in (signs, cuts[3])]
+        bounds = [[0, *c.tolist()] for c in (signs, cuts[3] * 8)]
+        pairs = pairs.tobytes()
         for k, word in enumerate(found):
             self.known[word] = (counts[0][k], counts[1][k], counts[2][k], text[bounds[0][k] : bounds[0][k + 1]], pairs[bounds[1][k] : bounds[1][k + 1]])
 
@@ -130,7 +131,7 @@ class Aligner:
             written = before + "".join(written)
             digest.update(written[:-1].encode())
             before = written[-1]
-            links.append(np.unique(np.concatenate(pairs), return_counts=True))
+            links.append(np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True))
         pairs, counts = links[0] if len(links) == 1 else _summed(*map(np.concatenate, zip(*links)))
         return *totals.tolist(), digest.hexdigest(), pairs, counts
 
