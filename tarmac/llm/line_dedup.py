@@ -4,14 +4,15 @@ Documents that overlap are found through runs of lines just long enough to be a
 passage: a later document is paired with the earliest one that holds the same
 run, so a run in many documents gives as many pairs, not their square. Each pair
 is aligned by patience diff: lines found once on both sides are anchors in
-common order, and the gaps between anchors are aligned the same way. Long
-aligned blocks are then deleted from the later document, and so are the common
-runs that stand in another order and escape the alignment.
+common order, and the gaps between anchors are aligned the same way. A
+passage that stands in another order escapes that alignment; the stretches that
+hold it are then aligned on their own. Long aligned blocks are deleted from the
+later document.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import pandas as pd
 import pyarrow as pa
@@ -123,6 +124,18 @@ def _repeated(a: list[dict], b: list[dict], min_words: int) -> list[int]:
     return found
 
 
+def _passages(a: list[dict], b: list[dict], shared: list[dict], min_words: int) -> list[int]:
+    """Line numbers of ``a`` inside aligned blocks; ``shared`` tells where both hold the same run of lines."""
+    found = set(_repeated(a, b, min_words))
+    at = lambda line: line["at"]
+    for run in shared:
+        ours, theirs = (lines[bisect_left(lines, run[start], key=at) : bisect_right(lines, run[end], key=at)]
+                        for lines, start, end in ((a, "start", "end"), (b, "their_start", "their_end")))
+        if not found.issuperset(map(at, ours)):
+            found.update(_repeated(ours, theirs, min_words))
+    return sorted(found)
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Per document that repeats earlier ones: its key and the numbers of the lines to delete.
 
@@ -143,15 +156,15 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     runs = stored(pages.select("doc", F.inline(runs_of("lines"))), "line-dedup")
     # The earliest holder of each run that more than one document has.
-    holders = (runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-               .where("first != last").select("run", "first"))
-    pairs = runs.join(holders, "run").where("doc != first").groupBy("doc", "first").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    holders = (runs.groupBy("run").agg(F.min(F.struct("doc", "start", "end")).alias("first"), F.max("doc").alias("last"))
+               .where("first.doc != last").select("run", F.col("first.doc").alias("first"), F.col("first.start").alias("their_start"), F.col("first.end").alias("their_end")))
+    pairs = (runs.join(holders, "run").where("doc != first").groupBy("doc", "first")
+             .agg(F.collect_set(F.struct("start", "end", "their_start", "their_end")).alias("runs")))
     both = pairs.join(pages, "doc").join(pages.select(F.col("doc").alias("first"), F.col("lines").alias("earlier")), "first")
 
     @F.pandas_udf("array<int>")
     def repeated(later: pd.Series, earlier: pd.Series, runs: pd.Series) -> pd.Series:
-        return pd.Series([sorted({*_repeated(a, b, min_words), *(at for r in common for at in range(r["start"], r["end"] + 1))})
-                          for a, b, common in zip(later, earlier, runs)])
+        return pd.Series([_passages(a, b, common, min_words) for a, b, common in zip(later, earlier, runs)])
 
     return (both.select("doc", F.explode(repeated("lines", "earlier", "runs")).alias("at"))
             .groupBy("doc").agg(F.collect_set("at").alias("repeated")))
