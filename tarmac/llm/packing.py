@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,14 +66,17 @@ def pack(docs: DataFrame, length: Column | None = None, capacities: tuple[int, .
         .select("doc_id", "start", F.least(F.col("tokens") - F.col("start"), F.lit(largest)).alias("length")), "packing")
     groups = max(1, round(pieces.count() / PIECES_PER_GROUP))
 
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
-        bins, sizes = best_fit(group["length"].tolist(), capacities)
-        group["bin_id"] = [(int(group["part"][0]) << 32) + b for b in bins]
-        group["capacity"] = [sizes[b] for b in bins]
-        group["offset"] = group.groupby("bin_id")["length"].cumsum() - group["length"]
-        return group[["bin_id", "capacity", "offset", "doc_id", "start", "length"]]
+    def place(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        lengths, filled, offsets = group["length"].to_pylist(), defaultdict(int), []
+        bins, sizes = best_fit(lengths, capacities)
+        for number, length in zip(bins, lengths):
+            offsets.append(filled[number])
+            filled[number] += length
+        first = group["part"][0].as_py() << 32
+        return pa.table({"bin_id": [first + b for b in bins], "capacity": [sizes[b] for b in bins], "offset": offsets,
+                         **{c: group[c] for c in ("doc_id", "start", "length")}})
 
     part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
     return (pieces.withColumn("part", part).groupBy("part")
-            .applyInPandas(place, "bin_id long, capacity long, offset long, doc_id long, start long, length long"))
+            .applyInArrow(place, "bin_id long, capacity long, offset long, doc_id long, start long, length long"))

@@ -52,7 +52,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, with an end token, placed in training sequences of 2,048 to 32,768 tokens."""
-    return packing.pack(read_table(spark, folder, "documents"), tokens.token_count(spark, tokens.standard_tokenizer()) + 1)
+    docs = token_counts.count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), tokens.standard_tokenizer())
+    return packing.pack(docs, F.col("n_tokens") + 1)
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
