@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, line_dedup, ngram_join, packing, quality, tokens
+from tarmac.llm import decontamination, line_dedup, ngram_join, packing, quality, token_counts, tokens
 from tarmac.llm.storage import read_table, stored
 
 
@@ -38,7 +38,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place the remaining documents, each with an end token, in training sequences."""
-    return packing.pack(docs, tokens.token_count(spark, tokens.standard_tokenizer()) + 1)
+    counted = token_counts.count_tokens(docs.select("doc_id", "text"), tokens.standard_tokenizer())
+    return packing.pack(counted, F.col("n_tokens") + 1)
 
 
 STAGES = [
