@@ -10,8 +10,8 @@ frames of a few hundred bytes compress well; its hash is kept in every block.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,116 +19,71 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Encodings kept by a Python worker, at most; then it starts afresh. Larger
-# tables are slower to look up than rare words are to encode again.
-CACHED = 250_000
+from tarmac.llm.pretokens import ByteLevelBPE, words
+
+# Words that a Python worker remembers, at most; then it starts afresh.
+REMEMBERED = 400_000
 DICTIONARY_BYTES = 64 * 1024
 DICTIONARY_DOCS = 1000
 BLOCK_IDS = 1 << 20
 
-# Pieces that a byte-level tokenizer always cuts apart: words with their
-# leading space, runs of signs, and white space. Apostrophes stay with what
-# follows, as in "it's".
-_PIECES = re.compile(r""" ?[^\W_]+(?:'[^\W_]+)*| ?(?:[^\w\s]|_)+(?:(?<=')[^\W_]+)?|\s+(?!\S)|\s""")
-# Characters whose class may differ between Unicode versions, or that Python
-# alone takes for white space: texts that hold them are encoded whole.
-_UNSURE = re.compile("[\x1c-\x1f԰-῿⁰-\U0010ffff]")
-
 
-class CachedEncoder:
-    """Byte-level BPE that encodes each distinct piece of text once.
+class WordEncoder:
+    """Byte-level BPE that encodes each distinct word once.
 
-    Gives the ids that the tokenizer gives for the whole text.
+    Gives the ids that the tokenizer's library gives for the whole text, added
+    tokens included.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _encoded(self, pieces: list[str]) -> list[bytes]:
-        """The serialized ids of pieces that the tokenizer cuts apart, encoded in one call."""
-        if not pieces:
-            return []
-        coded = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        raw, size = np.array(coded.ids, self.dtype).tobytes(), self.dtype.itemsize
-        ends = (np.searchsorted(np.array(coded.word_ids), np.arange(len(pieces)), "right") * size).tolist()
-        return [raw[start:end] for start, end in zip([0, *ends], ends)]
-
-    def _encoded_words(self, words: list[str]) -> list[bytes]:
-        """The serialized ids of words of letters and digits, each with a space in front.
-
-        Line ends between the words are tokens of their own and show where each stops.
-        """
-        line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        out = []
-        for k in range(0, len(words), 10_000):
-            lines = ["".join(f" {w}\n" for w in words[i : i + 100]) for i in range(k, min(k + 10_000, len(words)), 100)]
-            ids = np.concatenate([np.array(c.ids, self.dtype) for c in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
-            raw, size = ids.tobytes(), self.dtype.itemsize
-            ends = np.flatnonzero(ids == line_end[0])
-            out += [raw[a:b] for a, b in zip([0, *((ends + 1) * size).tolist()], (ends * size).tolist())]
-        return out
-
-    def _join(self, pieces: list[str]) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, pieces))
-
-    def _learn_pieces(self, pieces: set[str]) -> None:
-        new = list(pieces - self.pieces.keys())
-        self.pieces.update(zip(new, self._encoded(new)))
-
-    def _learn_words(self, unknown: set[str]) -> None:
-        """Encode words that follow a single space; most are letters with at most one sign behind."""
-        if _UNSURE.search("".join(unknown)):
-            unknown = {w for w in unknown if not _UNSURE.search(w)}
-        plain = {w for w in unknown if w.isalnum()}
-        signed = [w for w in unknown - plain if w[:-1].isalnum() and not w[-1].isspace()]
-        # Only a single space between other characters is sure to be a border.
-        mixed = {w: _PIECES.findall(" " + w) for w in unknown.difference(plain, signed) if w and not w[0].isspace() and not w[-1].isspace()}
-        new = list(plain.union(w[:-1] for w in signed) - self.words.keys())
-        self.words.update(zip(new, self._encoded_words(new)))
-        self._learn_pieces({w[-1] for w in signed}.union(*mixed.values()))
-        self.words.update((w, self.words[w[:-1]] + self.pieces[w[-1]]) for w in signed)
-        self.words.update((w, self._join(pieces)) for w, pieces in mixed.items())
+        bpe = ByteLevelBPE(tokenizer_json)
+        self.tokenizer, self.added = bpe.tokenizer, bpe.added
+        vocabulary = {i: t for t, i in self.tokenizer.get_vocab().items()}
+        self.dtype = np.dtype("<u2" if max(vocabulary) < 1 << 16 else "<u4")
+        # A token of a byte-level vocabulary has one character for each byte.
+        self.lengths = np.array([len(vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)])
+        # By word, without the space before it.
+        self.known: dict[str, bytes] = {}
+
+    def _serialized(self, texts: list[str]) -> list[bytes]:
+        return [np.array(c.ids, self.dtype).tobytes() for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new words in lines of many, which is faster than one by one."""
+        # A word that ends with white space could share a token with the space behind it.
+        alone = [w for w in new if not w or w[-1].isspace()]
+        self.known.update(zip(alone, self._serialized([" " + w for w in alone])))
+        regular = [w for w in new if w and not w[-1].isspace()]
+        coded = self._serialized([" " + " ".join(regular[k : k + 200]) for k in range(0, len(regular), 200)])
+        raw = b"".join(coded)
+        ends = np.cumsum(self.lengths[np.frombuffer(raw, self.dtype)])
+        cuts = (np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in regular]), "right") * self.dtype.itemsize).tolist()
+        self.known.update((w, raw[start:end]) for w, start, end in zip(regular, [0, *cuts], cuts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text."""
-        if len(self.words) > CACHED or len(self.pieces) > CACHED:
-            self.words.clear()
-            self.pieces.clear()
-        split = [t.split(" ") for t in texts]
-        self._learn_words(set().union(*(s[1:] for s in split)) - self.words.keys())
-        starts = [_PIECES.findall(s[0]) for s in split]
-        self._learn_pieces(set().union(*starts))
-        out = []
-        for text, words, start in zip(texts, split, starts):
-            coded = list(map(self.words.get, words[1:]))
-            if None not in coded and not words[0][-1:].isspace() and not _UNSURE.search(words[0]):
-                out.append(self._join(start) + b"".join(coded))
-            elif _UNSURE.search(text):
-                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes())
-            else:
-                pieces = _PIECES.findall(text)
-                self._learn_pieces(set(pieces))
-                out.append(self._join(pieces))
-        return out
-
-
-_ENCODERS: dict[int, CachedEncoder] = {}
-
-
-def encoder(tokenizer_json: str) -> CachedEncoder:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        whole = [any(a in t for a in self.added) for t in texts]
+        split = [[t] if w else words(t) for t, w in zip(texts, whole)]
+        known = self.known
+        new = {w for s in split for w in itertools.islice(s, 1, None) if w not in known}
+        if new:
+            self._learn(list(new))
+        return [start + b"".join([known[w] for w in itertools.islice(s, 1, None)]) for start, s in zip(self._serialized([s[0] for s in split]), split)]
+
+
+_ENCODERS: dict[int, WordEncoder] = {}
+
+
+def encoder(tokenizer_json: str) -> WordEncoder:
     """This process's encoder for a tokenizer; its cache outlives a task."""
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
-        _ENCODERS[key] = CachedEncoder(tokenizer_json)
+        _ENCODERS[key] = WordEncoder(tokenizer_json)
     return _ENCODERS[key]
 
 
@@ -151,18 +106,6 @@ def standard_tokenizer() -> str:
         return file.read()
 
 
-def token_count(spark: SparkSession, tokenizer_json: str) -> Column:
-    """The number of ids of ``text``, without an end token; null texts count as empty."""
-    shared = spark.sparkContext.broadcast(tokenizer_json)
-
-    def count(texts: pa.Array) -> pa.Array:
-        coder = encoder(shared.value)
-        return pa.array([len(ids) // coder.dtype.itemsize for _, few in _few(texts) for ids in coder.encode(few)], pa.int64())
-
-    # Spark repeats deterministic functions in filters on their result.
-    return F.arrow_udf(count, "long").asNondeterministic()("text")
-
-
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A zstandard dictionary for short id arrays; the samples themselves where they are too few."""
     try:

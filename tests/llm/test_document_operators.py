@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tarmac.llm import (decontamination, fingerprint, licenses, line_dedup, ngram_join, packing, quality, queries, secret_scan, text,
@@ -147,7 +149,7 @@ def test_packing_places_every_byte_once(odd, empty):
 
 def test_sequences_are_filled_with_tokens(spark, odd, tmp_path):
     odd.write.parquet(f"{tmp_path}/documents.parquet")
-    coded = tokens.CachedEncoder(tokenizer()).encode([r.text or "" for r in odd.collect()])
+    coded = tokens.WordEncoder(tokenizer()).encode([r.text or "" for r in odd.collect()])
     expected = sorted(len(ids) // 2 + 1 for ids in coded)
     for packed in (queries.packed_sequences(spark, str(tmp_path)), corpus_pipeline.pack_sequences(spark, odd, str(tmp_path))):
         by_doc: dict = {}
@@ -174,15 +176,12 @@ def tokenizer() -> str:
         return file.read()
 
 
-def test_cached_encoder_equals_the_tokenizer():
-    from tokenizers import Tokenizer
-
+def test_word_encoder_equals_the_tokenizer():
     plain = Tokenizer.from_str(tokenizer())
-    plain.encode_special_tokens = True
     draw = random.Random(3)
     parts = ["word", "it's", "'tis", "don't'", " ", "  ", "\n", "\t", " \n ", "é", "ß12", "_", "__x", "...", "\x1c", "漢字", "😀", "a b", "<|endoftext|>", "I'LL", "²", "\r\n"]
     texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 12))) for _ in range(3000)]
-    mine = tokens.CachedEncoder(tokenizer())
+    mine = tokens.WordEncoder(tokenizer())
     for k in range(0, len(texts), 100):
         for t, coded in zip(texts[k : k + 100], mine.encode(texts[k : k + 100])):
             assert np.frombuffer(coded, mine.dtype).tolist() == plain.encode(t, add_special_tokens=False).ids, repr(t)
@@ -195,7 +194,10 @@ def test_token_files_round_trip(spark, odd, empty):
     assert len(rows) == odd.count() and [r.start for r in rows] == np.cumsum([0] + [r.n_tokens for r in rows[:-1]]).tolist()
     ids = [r.doc_id for r in rows if r.doc_id is not None]
     assert ids == sorted(ids)
-    coded = np.frombuffer(tokens.CachedEncoder(tokenizer()).encode([TEXTS[9]])[0], "<u2").tolist()
+    plain = Tokenizer.from_str(tokenizer())
+    sums = {zlib.crc32(np.array([*plain.encode(r.text or "", add_special_tokens=False).ids, 2], "<u4").tobytes()) for r in odd.collect()}
+    assert {r.ids_crc32 for r in rows} == sums
+    coded = plain.encode(TEXTS[9], add_special_tokens=False).ids
     assert tokens.read_document(spark, path, 9) == [[*coded, 2]] and len(tokens.read_document(spark, path, 3)) == 2
     path = fresh_dir(spark, "test_tokens")
     tokens.write_tokens(empty, path, tokenizer(), end_id=2)
