@@ -27,7 +27,7 @@ from tarmac.llm.storage import stored
 
 PORTION_CHARS = 2 << 20
 # Words that a Python worker remembers, at most; then it starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 80_000
 
 
 class Aligner:
@@ -150,7 +150,7 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, sums
 
 
-def few(texts: pa.Array, max_chars: int = 1 << 20) -> Iterator[list[tuple[int, str]]]:
+def few(texts: pa.Array, max_chars: int = 1 << 18) -> Iterator[list[tuple[int, str]]]:
     """Texts of a column with their row numbers, in groups of about ``max_chars``."""
     group, chars = [], 0
     for k, text in enumerate(texts):
@@ -202,8 +202,9 @@ def _portions(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[p
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text of a portion, the sums over its links, from the corpus-wide counts of the portion's pairs."""
     for batch in batches:
-        for row in batch.to_pylist():
-            counts, best = np.array(row["counts"], np.int64), np.array(row["best"], np.int64)
+        for k in range(len(batch)):
+            counts, best = (batch.column(c)[k].values.to_numpy(zero_copy_only=False).astype(np.int64) for c in ("counts", "best"))
+            row = {c: batch.column(c)[k].as_py() for c in ("texts", "links")}
             links = np.frombuffer(zstandard.decompress(row["links"]), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
             at, n = np.split(links, 2)
             starts = np.cumsum([0, *(t["n_pairs"] for t in row["texts"])])[:-1]

@@ -8,6 +8,7 @@ a text are those of its words in order.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -57,6 +58,8 @@ class ByteLevelBPE:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        # A task has one core; a pool of threads would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         cut = json.loads(tokenizer_json)
         step = cut["pre_tokenizer"] or {}
         if cut["normalizer"] or cut["model"].get("type") != "BPE" or step.get("type") != "ByteLevel" or step["add_prefix_space"] or not step["use_regex"]:
