@@ -25,7 +25,7 @@ QUOTES = re.compile("[\"«»“”„]")
 # Words that report what somebody else said.
 REPORTED = frozenset("said says wrote called quote quoted dit écrit sagte schrieb nannte dijo escribió llamó".split())
 WINDOW = 6
-MIN_STEM = 4
+MIN_STEM, MAX_STEM = 4, 40
 # Labelled documents that the lexicon and the weights are learned from, at most.
 FIT_ROWS = 20_000
 EXACT, MISSPELLED = 2, 1
@@ -162,20 +162,21 @@ def learn_lexicon(sample: DataFrame) -> dict[str, bool]:
     """Terms that mark toxic texts in ``sample`` (text, label), and whether each is a stem.
 
     A term qualifies when so one-sided a use is very unlikely by chance. A stem
-    is kept when it covers more texts than any single longer form.
+    is kept when it covers more texts than any single longer form. Words shorter
+    than a stem count whole; of very long ones, stems have up to 40 letters.
     """
     toxic, rows = sample.agg(F.sum("label"), F.count("*")).first()
     if not toxic or toxic == rows:
         return {}
     words = (sample.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
-             .where(F.length("word").between(MIN_STEM, 40))
+             .where("word != ''")
              .groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen")))
-    starts = F.explode(F.expr(f"transform(sequence({MIN_STEM}, length(word)), n -> struct(substring(word, 1, n) as start, n = length(word) as whole))"))
+    starts = F.explode(F.expr(f"transform(sequence(least({MIN_STEM}, length(word)), least({MAX_STEM}, length(word))), n -> struct(substring(word, 1, n) as start, n = length(word) as whole))"))
     share = toxic / rows
     found = (words.select("toxic", "seen", starts.alias("s")).groupBy("s.start")
              .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"), F.max(F.struct("toxic", "s.whole")).alias("top"))
              .where(f"toxic * ln(toxic / seen / {share}) >= 12 and toxic >= 0.7 * seen")
-             .orderBy(F.desc("toxic"), "start").limit(5000).collect())
+             .collect())
     terms: dict[str, bool] = {}
     support = {r["start"]: r["toxic"] for r in found}
     longer: dict[str, int] = {}
@@ -183,7 +184,7 @@ def learn_lexicon(sample: DataFrame) -> dict[str, bool]:
         longer[term[:-1]] = max(longer.get(term[:-1], 0), n)
     for term in sorted(support, key=len):
         if longer.get(term, 0) < support[term] and not any(terms.get(term[:k]) for k in range(MIN_STEM, len(term))):
-            terms[term] = longer.get(term, 0) > 0
+            terms[term] = len(term) == MAX_STEM or len(term) >= MIN_STEM and longer.get(term, 0) > 0
     return terms
 
 
@@ -191,13 +192,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) -
     """Learn toxic (1) against other (0) texts from ``labels`` (doc_id, label).
 
     Learns from at most ``max_rows`` labelled documents, picked by a hash of
-    their doc_id; equal texts count once. Null labels and unknown ids are left
+    their doc_id; equal texts count once, with the highest of their labels. Null labels and unknown ids are left
     out. With labels of one kind only, every text gets the same score.
     """
     labels = labels.toDF("label_id", "label").where("label is not null and label_id is not null")
     picked = labels.orderBy(F.xxhash64("label_id"), "label_id", "label").limit(max_rows)
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(picked), F.expr("doc_id = label_id"))
-                    .select(F.coalesce("text", F.lit("")).alias("text"), "label").dropDuplicates(["text"]), "toxicity")
+                    .groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(F.max("label").alias("label")), "toxicity")
     model = ToxicityModel(learn_lexicon(sample), np.zeros(7))
 
     @F.arrow_udf("array<double>")
