@@ -285,14 +285,16 @@ def aircraft_age_delay(clean: DataFrame, planes: DataFrame) -> DataFrame:
     reg = bounded_broadcast(
         planes.select(F.col("tailnum").alias("_reg_tail"), build.alias("BuildYear"))
     )
-    joined = clean.select("TailNum", "ArrDelay").join(
-        reg, F.col("TailNum") == F.col("_reg_tail"), "left"
+    # One row per aircraft meets the registry, however many flights it has.
+    aircraft = clean.groupBy("TailNum").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("ArrDelay").alias("_delay"), F.count_if(is_late()).alias("_late")
     )
+    joined = aircraft.join(reg, F.col("TailNum") == F.col("_reg_tail"), "left")
     decade = (F.col("BuildYear") - F.pmod(F.col("BuildYear"), F.lit(10))).cast("int")
     return joined.groupBy(decade.alias("BuildDecade")).agg(
-        F.count(F.lit(1)).alias("Flights"),
-        F.avg("ArrDelay").alias("AvgArrDelay"),
-        (F.count_if(is_late()) / F.count(F.lit(1))).alias("LateShare"),
+        F.sum("_n").alias("Flights"),
+        (F.sum("_delay") / F.sum("_n")).alias("AvgArrDelay"),
+        (F.sum("_late") / F.sum("_n")).alias("LateShare"),
     )
 
 

@@ -65,13 +65,3 @@ def keyed_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
                 key: str = "record_id") -> DataFrame:
     """``df`` with a ``side`` column from the key hash; nothing is dropped."""
     return df.withColumn("side", keyed_side(test_fraction, seed, key))
-
-
-def stratified_sample(df: DataFrame, strata: list, column: str, fraction: float = 0.1,
-                      seed: int = 42) -> DataFrame:
-    """Bernoulli sample drawn separately within each value of ``column``.
-
-    ``strata`` lists the values to sample (for carriers, the lookup's
-    codes); rows of other values are not drawn.
-    """
-    return df.sampleBy(column, {s: fraction for s in strata}, seed=seed)
