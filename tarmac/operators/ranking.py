@@ -5,12 +5,11 @@ row per score with its positive and negative counts, built with map-side
 partial aggregation), then need, for each score, the counts of rows with a
 lower score: a prefix sum in score order.
 
-Within a group (for example per carrier) the prefix sum is a window over
-that group's distinct scores. Over a whole table the distinct scores can be
-as many as the rows (model margins are continuous), so a single window
-would pull them all into one task; instead the scores are cut into ranges
-at approximate quantiles, each range is summed in its own task, and the
-small table of range totals supplies each range's offset.
+The distinct scores of a table, or of a large group such as one carrier, can
+be as many as its rows (model margins are continuous), so a single window
+would pull them all into one task. Beyond a size, the scores are therefore cut
+into ranges at approximate quantiles, each range of a group is summed in its
+own task, and the small table of range totals supplies each range's offset.
 """
 
 from __future__ import annotations
@@ -38,18 +37,14 @@ def score_histogram(scored: DataFrame, score: str, label: str, by: list[str]) ->
 
 def _with_prefix_below(hist: DataFrame, by: list[str], values: list[str]) -> DataFrame:
     """Add ``<v>_below``: the sum of ``v`` over rows of the group with lower score."""
-    if by:
-        w = Window.partitionBy(*by).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-        return hist.withColumns({f"{v}_below": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in values})
-
+    below = lambda w, name: {name(v): F.coalesce(F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) for v in values}
     # Materialised once: the count below and the prefix sums then read the
     # stored histogram instead of recomputing it from the scored rows.
     hist = checkpointed(hist)
     n = hist.count()
     ranges = min(MAX_RANGES, max(1, math.ceil(n / SCORES_PER_RANGE)))
     if ranges == 1:
-        w = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-        return hist.withColumns({f"{v}_below": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in values})
+        return hist.withColumns(below(Window.partitionBy(*by).orderBy("_s"), "{}_below".format))
 
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(hist.approxQuantile("_s", probs, 1.0 / (4 * ranges))))
@@ -57,31 +52,17 @@ def _with_prefix_below(hist: DataFrame, by: list[str], values: list[str]) -> Dat
     bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_range").transform(
         hist.withColumn("_s", F.col("_s").cast("double"))
     )
-    totals = bucketed.groupBy("_range").agg(*[F.sum(v).alias(f"{v}_tot") for v in values])
-    # One row per range (at most MAX_RANGES): the running offset is tiny.
-    wr = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_range",
-        *[F.coalesce(F.sum(f"{v}_tot").over(wr), F.lit(0)).alias(f"{v}_off") for v in values],
-    )
-    w = Window.partitionBy("_range").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumns({f"{v}_in": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in values})
-    joined = local.join(bounded_broadcast(offsets, MAX_RANGES), "_range", "inner")
-    return joined.select(
-        *hist.columns, *[(F.col(f"{v}_off") + F.col(f"{v}_in")).alias(f"{v}_below") for v in values]
-    )
-
+    # One row per group and range; each range of a group is a task of its own.
+    totals = bucketed.groupBy(*by, "_range").agg(*[F.sum(v).alias(v) for v in values])
+    offsets = totals.withColumns(below(Window.partitionBy(*by).orderBy("_range"), "{}_off".format)).drop(*values)
+    local = bucketed.withColumns(below(Window.partitionBy(*by, "_range").orderBy("_s"), "{}_in".format))
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}")) for c in [*by, "_range"]]
+    joined = local.alias("l").join(bounded_broadcast(offsets).alias("o"), same)
+    return joined.select(*[f"l.{c}" for c in hist.columns], *[(F.col(f"{v}_off") + F.col(f"{v}_in")).alias(f"{v}_below") for v in values])
 
-def exact_auroc(scored: DataFrame, score: str, label: str = "label",
-                by: list[str] | None = None) -> DataFrame:
-    """Positives, Negatives and the exact AUROC (ties count one half).
 
-    AUROC = sum over scores s of pos(s) * (negatives below s + neg(s) / 2),
-    divided by Positives * Negatives; null when either class is missing.
-    Rows with a null or NaN score or label are ignored. Without ``by`` the
-    result is always one row, also for an empty input.
-    """
-    by = list(by or [])
+def _ranked(scored: DataFrame, score: str, label: str, by: list[str]) -> DataFrame:
+    """Positives, Negatives, mean score and exact AUROC per group."""
     valid = scored.where(
         F.col(score).isNotNull() & ~F.isnan(F.col(score)) & F.col(label).isin(0.0, 1.0)
     )
@@ -90,12 +71,37 @@ def exact_auroc(scored: DataFrame, score: str, label: str = "label",
         F.coalesce(F.sum("_pos"), F.lit(0)).cast("bigint").alias("Positives"),
         F.coalesce(F.sum("_neg"), F.lit(0)).cast("bigint").alias("Negatives"),
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_u"),
+        (F.sum(F.col("_s") * (F.col("_pos") + F.col("_neg"))) / F.sum(F.col("_pos") + F.col("_neg"))).alias("mean"),
     )
     auroc = F.when(
         (F.col("Positives") > 0) & (F.col("Negatives") > 0),
         F.col("_u") / (F.col("Positives").cast("double") * F.col("Negatives")),
     )
-    return agg.select(*by, "Positives", "Negatives", auroc.alias("auroc"))
+    return agg.select(*by, "Positives", "Negatives", "mean", auroc.alias("auroc"))
+
+
+def exact_auroc(scored: DataFrame, score: str, label: str = "label",
+                by: list[str] | None = None) -> DataFrame:
+    """Positives, Negatives and the exact AUROC (ties count one half).
+
+    AUROC = sum over scores s of pos(s) * (negatives below s + neg(s) / 2),
+    divided by Positives * Negatives; null when either class is missing.
+    Rows with a null or NaN score or label are ignored. Without ``by`` the
+    result is always one row, also for an empty input.
+    """
+    return _ranked(scored, score, label, list(by or [])).drop("mean")
+
+
+def quality_by_segment(scored: DataFrame, segments: dict[str, str], probability: str = "probability", label: str = "label") -> DataFrame:
+    """How well a model ranks and estimates within each value of several columns.
+
+    ``segments`` maps a name for the report to a column. One row per name and
+    value, with rows, positives, mean probability and exact AUROC.
+    """
+    each = F.inline(F.array(*[F.struct(F.lit(name).alias("Segment"), F.col(c).alias("Value")) for name, c in segments.items()]))
+    ranked = _ranked(scored.select(probability, label, each), probability, label, ["Segment", "Value"])
+    return ranked.select("Segment", "Value", (F.col("Positives") + F.col("Negatives")).alias("Rows"), F.col("Positives").alias("LateRows"),
+                         F.col("mean").alias("MeanProbability"), "auroc")
 
 
 def average_precision(scored: DataFrame, score: str, label: str = "label") -> DataFrame:

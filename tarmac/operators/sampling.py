@@ -47,10 +47,15 @@ def seeded_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
     return out
 
 
+def in_keyed_sample(fraction: float = 0.1, seed: int = 42, key: str = "record_id"):
+    """Whether the md5 bucket of ``'<seed>:sample:<key>'`` is below the fraction."""
+    return hash_bucket(seed, "sample", key) < F.lit(bucket_threshold(fraction))
+
+
 def keyed_sample(df: DataFrame, fraction: float = 0.1, seed: int = 42,
                  key: str = "record_id") -> DataFrame:
-    """Rows whose md5 bucket of ``'<seed>:sample:<key>'`` is below the fraction."""
-    return df.where(hash_bucket(seed, "sample", key) < F.lit(bucket_threshold(fraction)))
+    """The rows that :func:`in_keyed_sample` picks."""
+    return df.where(in_keyed_sample(fraction, seed, key))
 
 
 def keyed_side(test_fraction: float = 0.2, seed: int = 42, key: str = "record_id"):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.labels import late_label
 from tarmac.model import champion, pipeline
 from tarmac.operators.bootstrap import auroc_interval
-from tarmac.operators.ranking import exact_auroc
-from tarmac.operators.sampling import LABELLED_COLUMNS
+from tarmac.operators.ranking import exact_auroc, quality_by_segment
+from tarmac.operators.sampling import LABELLED_COLUMNS, delay_label, in_keyed_sample, keyed_side
 from tarmac.plans import jobs
 from tarmac.plans.common import clean
 from tarmac.plans.modelling import keyed_labelled
@@ -46,3 +46,13 @@ def auroc_interval_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = checkpointed(keyed_labelled(spark, data_dir))
     model = pipeline.fit(rows.where("side = 'train'"))
     return interval_gate(pipeline.score(model, rows.where("side = 'test'")), fresh_dir(spark, "interval_gate"), raise_on_fail=False)
+
+
+def model_quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For which carriers and origin airports the delay model works, on all flights that it did not learn from."""
+    flights = delay_label(clean(spark, data_dir), keep_id=True)
+    learned = keyed_side() == "train"
+    sample = checkpointed(flights.where(in_keyed_sample() & learned))
+    model = pipeline.fit(sample)
+    unseen = flights.where(~(in_keyed_sample() & learned))
+    return quality_by_segment(pipeline.score(model, unseen), {"carrier": "CarrierCode", "origin": "Origin"})

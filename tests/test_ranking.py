@@ -80,6 +80,21 @@ def test_grouped_auroc(spark):
     assert got == {"a": 1.0, "b": 0.0, "c": None}
 
 
+def test_segments_split_over_tasks_match_brute_force(spark, monkeypatch):
+    """One value holds most rows, and its scores are spread over several ranges."""
+    monkeypatch.setattr(ranking, "SCORES_PER_RANGE", 60)
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a"] * 8 + ["b", None]), rnd.choice("xy"), round(rnd.random(), 2 + i % 2), float(rnd.random() < 0.4)) for i in range(700)]
+    df = spark.createDataFrame(rows, "g string, h string, probability double, label double")
+    got = {(r.Segment, r.Value): r for r in ranking.quality_by_segment(df, {"first": "g", "second": "h"}).collect()}
+    assert set(got) == {("first", "a"), ("first", "b"), ("first", None), ("second", "x"), ("second", "y")}
+    for (segment, value), r in got.items():
+        own = [x[2:] for x in rows if x[segment == "second"] == value]
+        assert (r.Rows, r.LateRows) == (len(own), sum(y for _, y in own))
+        assert r.auroc == pytest.approx(_brute_auroc(own), abs=1e-12)
+        assert r.MeanProbability == pytest.approx(sum(p for p, _ in own) / len(own), abs=1e-12)
+
+
 def test_binned_auroc_close_to_exact(spark):
     rnd = random.Random(3)
     rows = [(rnd.gauss(y, 1.0), y) for y in (float(rnd.random() < 0.5) for _ in range(3000))]
