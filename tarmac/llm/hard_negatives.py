@@ -124,7 +124,8 @@ def threshold_join(vectors: DataFrame, anchors: DataFrame, k: int, same_label: b
     n_anchors, width = anchors.count(), max(width, 1)
     across = max(math.ceil(n / TILE_ROWS), min(4 * spark.sparkContext.defaultParallelism, math.ceil(n / 1000)), 1)
     down = max(math.ceil(n_anchors / TILE_ANCHORS), 1)
-    tile = lambda own, others: (F.pmod(F.xxhash64("vec_id"), F.lit(own)), F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+    # Both sides need keys of one type: Spark deals an int and an equal long to different tasks.
+    tile = lambda own, others: (F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
     # Renamed, as both may come from one table.
     rows = vectors.select("vec_id", "label", "vector", *tile(across, down)).toDF("vec_id", "label", "vector", "column", "line")
     asked = anchors.select("vec_id", "label", "vector", "windows", *tile(down, across)).toDF("vec_id", "label", "vector", "windows", "line", "column")

@@ -50,6 +50,19 @@ def test_equals_all_pairs(spark, monkeypatch, tile_rows, tile_anchors):
     assert set(found) == all_pairs(rows, 10)
 
 
+def test_tiles_meet_in_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "TILE_ROWS", 150)
+    monkeypatch.setattr(hard_negatives, "TILE_ANCHORS", 20)
+    rows, merging = vectors(700, 19), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        got = hard_negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted(map(tuple, got)) == sorted(all_pairs(rows, 10))
+
+
 def test_odd_vectors(spark):
     rows = [(0, 1, [10, 10], None), (1, 1, [10, 10], None), (2, 2, [9, 9], None), (3, 2, [10], None), (4, 2, [], None), (None, 2, [9, 9], None),
             (5, None, [9, 9], None), (6, 2, None, None), (7, 2, [9, None], None), (2, 2, [9, 9], None), (2, 1, [9, 9], None)]
