@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.casts import NA_TOKEN, NAN_TOKEN, lenient_double, lenient_float, lenient_int
 from tarmac.functions.dates import utc_month_index
+from tarmac.session import bounded_broadcast, checkpointed
 
 # The flight's natural key; Month and DayofMonth are read as integers.
 FLIGHT_KEY = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin"]
 
+# Ids of repeated records that are broadcast, at most; more are joined by a shuffle.
+REPEATED_MAX_ROWS = 2_000_000
+
 # Text number fields whose quality the profile tracks, in feed order.
 PROFILED_FIELDS = [
     "Month", "DayofMonth", "DepTime", "CRSDepTime", "ArrTime", "ActualElapsedTime",
@@ -38,10 +42,17 @@ def distinct_records(feed: DataFrame, columns: list[str] | None = None) -> DataF
     needed columns (record_id included) is exact. It plans as a hash
     aggregation with map-side de-duplication, so a record delivered many
     times collapses before the shuffle, and only the projected columns move.
+
+    For whole rows, a first pass over the ids alone finds the repeated ones.
+    Other rows then stay where they are, neither shuffled nor held in memory.
     """
     if columns is not None:
-        feed = feed.select("record_id", *[c for c in columns if c != "record_id"])
-    return feed.distinct()
+        return feed.select("record_id", *[c for c in columns if c != "record_id"]).distinct()
+    counts = feed.where("record_id IS NOT NULL").groupBy(F.col("record_id").alias("_repeated")).count()
+    repeated = bounded_broadcast(checkpointed(counts.where("count > 1").select("_repeated")), REPEATED_MAX_ROWS)
+    same = F.col("record_id") == F.col("_repeated")
+    copies = feed.join(repeated, same, "left_semi").unionByName(feed.where("record_id IS NULL"))
+    return feed.where("record_id IS NOT NULL").join(repeated, same, "left_anti").unionByName(copies.distinct())
 
 
 def keyed_versions(feed: DataFrame) -> DataFrame:

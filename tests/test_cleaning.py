@@ -7,6 +7,7 @@ import datetime
 from flight_helpers import make_carriers, make_feed
 
 from tarmac.operators import reports
+from tarmac.operators.feed_quality import distinct_records
 from tarmac.operators.cleaning import carrier_enrich, clean_flights, unknown_carriers
 from tarmac.operators.ingest import tag_feed
 
@@ -167,3 +168,13 @@ def test_ingest_with_no_rejects_still_writes_both_tables(spark):
     typed, rejected = ingest_feed(feed, fresh_dir(spark, "test_ingest"))
     assert spark.read.parquet(typed).count() == 2
     assert spark.read.parquet(rejected).count() == 0
+
+
+def test_only_repeated_records_are_moved(spark):
+    single = [dict(record_id=i, TailNum=None) for i in range(1, 60)]
+    feed = make_feed(spark, single).coalesce(1)
+    assert [r.record_id for r in distinct_records(feed).collect()] == list(range(1, 60))
+    copies = make_feed(spark, single + single[5:9] * 3 + [dict(record_id=None), dict(record_id=None, Dest="SEA")] * 2)
+    got = distinct_records(copies)
+    assert got.columns == copies.columns
+    assert sorted(map(str, got.collect())) == sorted(set(map(str, copies.collect())))
