@@ -41,6 +41,10 @@ def write_single_csv(report: DataFrame, path: str) -> str:
     return path
 
 
+# A file with line breaks in its fields is read by one task, so no file holds more rows.
+CSV_FILE_ROWS = 100_000
+
+
 def write_table_csv(df: DataFrame, path: str) -> str:
     """Write any table as CSV files with headers that keep every value.
 
@@ -48,7 +52,7 @@ def write_table_csv(df: DataFrame, path: str) -> str:
     written as text, timestamps to the microsecond.
     """
     text = df.select(*[df[f"`{c}`"].cast("string").alias(c) for c in df.columns])
-    text.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    text.write.option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return path
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from tarmac.sources import sinks
 from tarmac.sources.feed import FEED_COLUMNS, read_feed_csv, read_lookup_csv
 from tarmac.sources.sinks import read_report_csv, write_single_csv, write_table_csv
 
@@ -54,6 +55,14 @@ def test_report_csv_reads_back_exactly(spark):
     assert sorted(r[0] for r in read_report_csv(spark, os.path.join(folder, "r")).collect()) == sorted(names)
 
 
+def test_csv_tables_have_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10, raising=False)
+    path = write_table_csv(spark.range(0, 35, 1, 1), str(tmp_path / "t"))
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) == 4
+    assert sorted(int(r[0]) for r in spark.read.csv(path, header=True).collect()) == list(range(35))
+
+
 def test_csv_tables_keep_every_value(spark, tmp_path):
     # Made-up names with the characters that CSV files tend to lose.
     rows = [("A", None), ("B", ""), ("C", " both ends "), ("D", 'a "quoted", \\name'), ("E", "two\nlines\r\nmore"), ("F", "NA"), ("", "\\"), (None, '"')]
