@@ -65,17 +65,17 @@ def _key_complete():
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """Per flight key: the latest version and the count of distinct records.
+    """Per flight key: the latest version and the number of records.
 
-    Partial aggregations on (key, record_id) then on the key: even a key
-    shared by very many records is spread over many tasks before it meets
-    in one row.
+    ``versions`` holds each record once, as the log does, so a plain count
+    is exact and one shuffle is enough. Partial aggregation spreads even a
+    key shared by very many records over many tasks before it meets in one row.
     """
     payload = F.struct(
         "received_at", "record_id", "ArrDelay", "DepDelay", "Cancelled"
     )
     return versions.groupBy(*FLIGHT_KEY).agg(
-        F.max(payload).alias("_v"), F.count_distinct("record_id").alias("versions")
+        F.max(payload).alias("_v"), F.count("record_id").alias("versions")
     ).select(
         *FLIGHT_KEY, "_v.record_id", "_v.received_at", "_v.ArrDelay", "_v.DepDelay",
         "_v.Cancelled", "versions",

@@ -70,3 +70,10 @@ def test_retry_after_a_run_that_broke_off(spark, monkeypatch):
     upsert.merge_batch(spark, whole, base)
     rows = lambda path: sorted(tuple(r) for r in upsert.read_current(spark, path).collect())
     assert rows(root) == rows(whole) != []
+
+
+def test_versions_are_shuffled_once(spark):
+    versions = make_feed(spark, _rows()).selectExpr("Year", "int(Month) Month", "int(DayofMonth) DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "record_id",
+                                                    "received_at", "float(ArrDelay) ArrDelay", "float(DepDelay) DepDelay", "int(Cancelled) Cancelled")
+    plan = upsert.latest_versions(versions)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate") + plan.count("SortAggregate") == 2
