@@ -1,11 +1,11 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random field.
 
-The patterns find keys with a known form. The random field reads the tokens
-around every run of characters that has a digit, and tags each as beginning a
-secret, inside one, or outside. It learns from texts where the patterns mark
-the secrets, but sees them disguised: without the keyword, prefix or alphabet
-that gives them away to a pattern. Shape, neighbouring words and features of the
-file must carry the decision, so it finds secrets that no pattern covers.
+The patterns find keys with a known form. The random field reads every token of
+a text, and tags each as beginning a secret, inside one, or outside. It learns
+from texts where the patterns mark the secrets, but sees them disguised: without
+the keyword, prefix or alphabet that gives them away to a pattern. Shape,
+neighbouring words and features of the file must carry the decision, so it finds
+secrets that no pattern covers.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import itertools
 import random
 import re
 import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,12 +33,13 @@ KINDS = ("assign", "access", "hex", "model")
 
 _DIGITS = re.compile("[0-9]+")
 _RUN = re.compile(r"[A-Za-z0-9+/_=.-]*")
+_PLAIN = re.compile(r".{1,200}\S*", re.S)
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
 MIN_RUN = 12
 AROUND = 40
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
 FEATURES = 1 << 14
-# Windows with secrets that the random field learns from, at most, and as many without.
+# Stretches of each sort that the random field learns from, at most: with secrets or without, around a number or not.
 FIT_WINDOWS = 3000
 # Longer windows are learned from in pieces of so many tokens.
 PIECE = 48
@@ -53,7 +55,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def windows(text: str) -> list[tuple[int, int]]:
-    """Stretches around each run of key-like characters with a digit; nothing else can be a secret to the model."""
+    """Stretches around each run of key-like characters with a digit, where secrets are most easily mistaken."""
     found: list[tuple[int, int]] = []
     end = 0
     for digits in _DIGITS.finditer(text):
@@ -76,19 +78,46 @@ def _shape(token: str) -> str:
     return f"{kinds}{min(len(token) // 4, 8)}{min(turns, 3)}"
 
 
-def _number(feature: str) -> int:
-    return int.from_bytes(hashlib.blake2b(feature.encode(), digest_size=4).digest(), "little") % FEATURES
+def stretches(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Stretches that cover the whole text, and whether each is around a run with a digit."""
+    done = 0
+    for start, end in [*windows(text), (len(text), None)]:
+        yield from ((*m.span(), False) for m in _PLAIN.finditer(text, done, max(done, start)))
+        if end:
+            yield start, end, True
+            done = end
 
 
-def token_features(text: str, start: int, end: int, file: str) -> tuple[list[tuple[int, int]], list[list[int]]]:
-    """Spans and hashed features of the tokens in a window."""
-    spans = [m.span() for m in _TOKEN.finditer(text, start, min(end, len(text)))]
-    words = ["", "", *(text[a:b] for a, b in spans), ""]
-    shapes = [_shape(w) if w else "edge" for w in words]
-    named = lambda w: w.lower() if len(w) <= 12 else "long"
-    return spans, [[_number(f) for f in (f"s{shapes[k]}", f"b{shapes[k - 1]} {shapes[k]}", f"n{shapes[k]} {shapes[k + 1]}",
-                                         f"w{named(words[k - 1])}", f"v{named(words[k - 2])} {named(words[k - 1])}", f"f{file} {shapes[k][:2]}")]
-                   for k in range(2, len(spans) + 2)]
+class _Words(dict):
+    """Hashes of a word's shape, its name and its kind, 21 bits each, kept for the words seen last."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 200_000:
+            self.clear()
+        shape = _shape(word) if word else "edge"
+        parts = (shape, "word " + (word.lower() if len(word) <= 12 else "long"), "kind " + shape[:2])
+        self[word] = packed = sum(_hash(part) << 21 * k for k, part in enumerate(parts))
+        return packed
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=4).digest(), "little") >> 11
+
+
+_WORDS = _Words()
+
+
+def token_features(words: list[str], file: str) -> np.ndarray:
+    """Six hashed features of each token: its shape alone, after and before another, the words before it, and its kind in such a file."""
+    packed = np.fromiter(map(_WORDS.__getitem__, ["", "", *words, ""]), np.uint64, len(words) + 3)
+    shape, name, kind = (packed >> np.uint64(21 * k) & np.uint64((1 << 21) - 1) for k in range(3))
+    here, before, none = shape[2:-1], name[1:-2], np.uint64(0)
+    pairs = [(here, none), (shape[1:-2], here), (here, shape[3:]), (before, none), (name[:-3], before), (np.uint64(_hash("file " + file)), kind[2:-1])]
+    found = np.empty((len(words), len(pairs)), np.int32)
+    for k, (a, b) in enumerate(pairs):
+        mixed = (a + np.uint64((k + 1) << 21)) * np.uint64(0x9E3779B97F4A7C15 >> 24) + b * np.uint64(0xC2B2AE3D27D4EB4F >> 24)
+        found[:, k] = (mixed ^ mixed >> np.uint64(29)) % np.uint64(FEATURES)
+    return found
 
 
 def file_kind(text: str) -> str:
@@ -103,17 +132,49 @@ class RandomField:
     emission: np.ndarray
     transition: np.ndarray
 
-    def tag(self, features: list[list[int]]) -> list[int]:
+    def tag(self, features: np.ndarray) -> np.ndarray:
         """The most likely tags, by Viterbi."""
-        scores = self.emission[np.array(features)].sum(axis=1)
-        best, back = scores[0] + [0, -1e9, 0], []
-        for row in scores[1:]:
-            paths = best[:, None] + self.transition
-            back.append(paths.argmax(axis=0))
-            best = paths.max(axis=0) + row
-        tags = [int(best.argmax())]
+        tags = np.full(len(features), OUTSIDE, np.int8)
+        scores = np.zeros((len(features), 3))
+        for column in features.T:
+            scores += self.emission[column]
+        doubtful = np.flatnonzero(np.diff(np.concatenate([[False], self._doubtful(scores), [False]])))
+        for start, end in doubtful.reshape(-1, 2).tolist():
+            # With the token behind, which is outside.
+            tags[start : end + 1] = self._path(scores[start : end + 1].tolist())
+        return tags
+
+    def _doubtful(self, scores: np.ndarray) -> np.ndarray:
+        """Which tokens could be in a secret at all.
+
+        The end of a secret, from any of its tokens on, must score no less than
+        the same tokens outside; where the largest gain possible is negative,
+        the most likely tag is outside.
+        """
+        t = self.transition
+        enter = (t[:, :2] - np.minimum(t[:, 2:], t[OUTSIDE, OUTSIDE])).max()
+        leave = max(0.0, (t[:2, [BEGIN, OUTSIDE]] - t[OUTSIDE, [BEGIN, OUTSIDE]]).max())
+        gains = np.concatenate([[0.0], np.cumsum(scores[:, :2].max(axis=1) - scores[:, OUTSIDE] + enter)])
+        return np.maximum.accumulate(gains[:0:-1])[::-1] - gains[:-1] + leave >= -1e-6
+
+    def _path(self, scores: list[list[float]]) -> list[int]:
+        (bb, bi, bo), (ib, ii, io), (ob, _, oo) = self.transition.tolist()
+        # Scores of the best paths that end with each tag; the token before is outside.
+        b, i, o = -1e9, -1e9, 0.0
+        back = bytearray()
+        for to_b, to_i, to_o in scores:
+            p, q, r = b + bb, i + ib, o + ob
+            x, step = (p, 0) if p >= q and p >= r else (q, 9) if q >= r else (r, 18)
+            p, q = b + bi, i + ii
+            y, step = (p, step) if p >= q else (q, step + 3)
+            p, q, r = b + bo, i + io, o + oo
+            z, step = (r, step + 2) if r >= p and r >= q else (p, step) if p >= q else (q, step + 1)
+            b, i, o = x + to_b, y + to_i, z + to_o
+            back.append(step)
+        tag, tags = max(range(3), key=(b, i, o).__getitem__), []
         for step in reversed(back):
-            tags.append(int(step[tags[-1]]))
+            tags.append(tag)
+            tag = (step // 9, step // 3 % 3, step % 3)[tag]
         return tags[::-1]
 
 
@@ -171,60 +232,72 @@ def disguised(text: str, spans: list[tuple[int, int, int]]) -> str:
     return "".join([*out, text[end:]])
 
 
-def training_windows(text: str) -> Iterator[tuple[list[list[int]], list[int]]]:
-    """Features of the disguised windows of a text, and the tags that the patterns give the real ones."""
+def training_windows(text: str) -> Iterator[tuple[list[list[int]], list[int], bool]]:
+    """Features of disguised stretches of a text, the tags that the patterns give the real ones, and whether they are around a run with a digit.
+
+    Of the stretches with neither such a run nor a secret, the one with the least hash stands for all.
+    """
     base = base_spans(text)
     secrets = [(ASSIGN.match(text, a).start(2) if kind == 0 else a, b) for a, kind, b in base]
     text = disguised(text, base)
-    file, first = file_kind(text), 0
-    for start, end in windows(text):
+    file, first, plain = file_kind(text), 0, []
+    chosen = []
+    for start, end, run in stretches(text):
         while first < len(secrets) and secrets[first][1] <= start:
             first += 1
         near = list(itertools.takewhile(lambda s: s[0] < end, itertools.islice(secrets, first, None)))
-        spans, features = token_features(text, start, end, file)
+        if run or near:
+            chosen.append((start, end, run, near))
+        else:
+            plain.append((zlib.crc32(text[start:end].encode()), start, end))
+    if plain:
+        chosen.insert(0, (*min(plain)[1:], False, []))
+    for start, end, run, near in chosen:
+        spans = [m.span() for m in _TOKEN.finditer(text, start, min(end, len(text)))]
+        features = token_features([text[a:b] for a, b in spans], file).tolist()
         inside = [next((s for s in near if s[0] < b and a < s[1]), None) for a, b in spans]
         tags = [OUTSIDE if s is None else INSIDE if k and inside[k - 1] == s else BEGIN for k, s in enumerate(inside)]
         for k in range(0, len(tags), PIECE):
-            yield features[k : k + PIECE], tags[k : k + PIECE]
+            yield features[k : k + PIECE], tags[k : k + PIECE], run
 
 
 def all_spans(text: str, field: RandomField) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The pattern spans, and these with what the model adds outside them."""
     base = base_spans(text)
-    added, file, first = set(), file_kind(text), 0
-    for start, end in windows(text):
-        while first < len(base) and base[first][2] <= start:
-            first += 1
-        spans, features = token_features(text, start, end, file)
-        tags = field.tag(features)
-        for k, tag in enumerate(tags):
-            if tag == BEGIN:
-                last = k
-                while last + 1 < len(tags) and tags[last + 1] == INSIDE:
-                    last += 1
-                a, b = spans[k][0], spans[last][1]
-                if b - a >= MIN_RUN and not any(x < b and a < y for x, _, y in itertools.takewhile(lambda s: s[0] < b, itertools.islice(base, first, None))):
-                    added.add((a, 3, b))
+    tags = field.tag(token_features(_TOKEN.findall(text), file_kind(text)))
+    if BEGIN not in tags:
+        return base, base
+    added, first, spans = set(), 0, [m.span() for m in _TOKEN.finditer(text)]
+    for k, tag in enumerate(tags):
+        if tag == BEGIN:
+            last = k
+            while last + 1 < len(tags) and tags[last + 1] == INSIDE:
+                last += 1
+            a, b = spans[k][0], spans[last][1]
+            while first < len(base) and base[first][2] <= a:
+                first += 1
+            if b - a >= MIN_RUN and not any(x < b and a < y for x, _, y in itertools.takewhile(lambda s: s[0] < b, itertools.islice(base, first, None))):
+                added.add((a, 3, b))
     return base, sorted([*base, *added])
 
 
 def fit_secrets(docs: DataFrame, max_windows: int = FIT_WINDOWS) -> RandomField:
-    """Learn the random field from at most ``max_windows`` windows with secrets and as many without.
+    """Learn the random field from at most ``max_windows`` stretches of each sort: with secrets or without, around a number or not.
 
-    Every text is read; windows are picked by a hash of what they show.
+    Every text is read; stretches are picked by a hash of what they show.
     """
     def gather(batches):
         for batch in batches:
             for text in batch.column(0):
-                rows = list(training_windows(text.as_py()))
+                rows = list(training_windows(text.as_py() or ""))
                 if rows:
-                    yield pa.record_batch([pa.array([f for f, _ in rows], pa.list_(pa.list_(pa.int32()))), pa.array([t for _, t in rows], pa.list_(pa.int32()))],
-                                          names=["features", "tags"])
+                    yield pa.record_batch([pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.int32()))), pa.array([r[1] for r in rows], pa.list_(pa.int32())),
+                                           pa.array([r[2] for r in rows])], names=["features", "tags", "run"])
 
-    windows = (docs.where(F.col("text").rlike("[0-9]")).select("text").mapInArrow(gather, "features array<array<int>>, tags array<int>")
+    windows = (docs.select("text").mapInArrow(gather, "features array<array<int>>, tags array<int>, run boolean")
                .withColumn("secret", F.array_contains("tags", BEGIN)).withColumn("key", F.xxhash64("features", "tags")))
-    rank = F.row_number().over(Window.partitionBy("secret").orderBy("key", "features"))
-    found = windows.withColumn("rank", rank).where(F.col("rank") <= max_windows).orderBy("secret", "rank").select("features", "tags").collect()
+    rank = F.row_number().over(Window.partitionBy("secret", "run").orderBy("key", "features"))
+    found = windows.withColumn("rank", rank).where(F.col("rank") <= max_windows).orderBy("secret", "run", "rank").select("features", "tags").collect()
     return fit_field([r["features"] for r in found], [r["tags"] for r in found])
 
 

@@ -35,6 +35,20 @@ def test_the_model_finds_secrets_that_no_pattern_covers(spark):
     assert all(secret_scan.all_spans(t, field)[0] == secret_scan.base_spans(t) for _, t in rows[:50])
 
 
+def test_the_model_reads_texts_without_numbers(spark):
+    """Made-up keys of letters alone, in texts without a digit."""
+    draw = random.Random(6)
+    plain = lambda n: " ".join(draw.choice(WORDS) for _ in range(n))
+    key = lambda n: "".join(draw.choice(string.ascii_letters) for _ in range(n))
+    rows = [(k, f'{plain(12)} token = "{key(36)}" {plain(12)}') for k in range(200)] + [(k, plain(25)) for k in range(200, 500)]
+    field = secret_scan.fit_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    planted = [key(36) for _ in range(100)]
+    texts = [f'{plain(12)} credential = "{s}" {plain(12)}' for s in planted]
+    found = [[t[a:b] for a, _, b in secret_scan.all_spans(t, field)[1]] for t in texts]
+    assert sum(s in spans for s, spans in zip(planted, found)) >= 80
+    assert sum(bool(secret_scan.all_spans(plain(25), field)[1]) for _ in range(500)) <= 5
+
+
 def test_long_texts_full_of_numbers_are_learned_from_whole():
     text = "".join(f"part {k:05}-{k * 7919:012} " for k in range(3000)) + 'token = "0123456789abcdef0123"'
     rows = list(secret_scan.training_windows(text))
