@@ -10,13 +10,14 @@ secrets that no pattern covers.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import random
 import re
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,8 +74,9 @@ def windows(text: str) -> list[tuple[int, int]]:
 def _shape(token: str) -> str:
     if not token.isalnum():
         return token
-    kinds = ("d" if any(c.isdigit() for c in token) else "") + ("u" if any(c.isupper() for c in token) else "") + ("l" if any(c.islower() for c in token) else "")
-    turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
+    digit = not token.isalpha() and any(c.isdigit() for c in token)
+    kinds = ("d" if digit else "") + ("u" if token != token.lower() else "") + ("l" if token != token.upper() else "")
+    turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:])) if digit else 0
     return f"{kinds}{min(len(token) // 4, 8)}{min(turns, 3)}"
 
 
@@ -88,35 +90,46 @@ def stretches(text: str) -> Iterator[tuple[int, int, bool]]:
             done = end
 
 
-class _Words(dict):
-    """Hashes of a word's shape, its name and its kind, 21 bits each, kept for the words seen last."""
+class _Known(dict):
+    """Results of a function of short texts, kept for those seen last."""
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= 200_000:
-            self.clear()
-        shape = _shape(word) if word else "edge"
-        parts = (shape, "word " + (word.lower() if len(word) <= 12 else "long"), "kind " + shape[:2])
-        self[word] = packed = sum(_hash(part) << 21 * k for k, part in enumerate(parts))
-        return packed
+    def __init__(self, result: Callable[[str], bytes]):
+        self.result = result
 
+    def __missing__(self, text: str) -> bytes:
+        found = self.result(text)
+        if len(text) <= 64:
+            if len(self) >= 200_000:
+                self.clear()
+            self[text] = found
+        return found
 
+
+def _packed(word: str) -> bytes:
+    """Hashes of a word's shape, its name and its kind, 21 bits each."""
+    shape = _shape(word) if word else "edge"
+    parts = (shape, "word " + (word.lower() if len(word) <= 12 else "long"), "kind " + shape[:2])
+    return sum(_hash(part) << 21 * k for k, part in enumerate(parts)).to_bytes(8, "little")
+
+
+@functools.lru_cache(10_000)
 def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=4).digest(), "little") >> 11
 
 
-_WORDS = _Words()
+_WORDS = _Known(_packed)
 
 
-def token_features(words: list[str], file: str) -> np.ndarray:
+def token_features(text: str, file: str) -> np.ndarray:
     """Six hashed features of each token: its shape alone, after and before another, the words before it, and its kind in such a file."""
-    packed = np.fromiter(map(_WORDS.__getitem__, ["", "", *words, ""]), np.uint64, len(words) + 3)
+    packed = np.frombuffer(b"".join([_WORDS[""] * 2, *map(_WORDS.__getitem__, _TOKEN.findall(text)), _WORDS[""]]), "<u8")
     shape, name, kind = (packed >> np.uint64(21 * k) & np.uint64((1 << 21) - 1) for k in range(3))
     here, before, none = shape[2:-1], name[1:-2], np.uint64(0)
     pairs = [(here, none), (shape[1:-2], here), (here, shape[3:]), (before, none), (name[:-3], before), (np.uint64(_hash("file " + file)), kind[2:-1])]
-    found = np.empty((len(words), len(pairs)), np.int32)
+    found = np.empty((len(packed) - 3, len(pairs)), np.int32)
     for k, (a, b) in enumerate(pairs):
         mixed = (a + np.uint64((k + 1) << 21)) * np.uint64(0x9E3779B97F4A7C15 >> 24) + b * np.uint64(0xC2B2AE3D27D4EB4F >> 24)
-        found[:, k] = (mixed ^ mixed >> np.uint64(29)) % np.uint64(FEATURES)
+        found[:, k] = (mixed ^ mixed >> np.uint64(29)) & np.uint64(FEATURES - 1)
     return found
 
 
@@ -254,7 +267,7 @@ def training_windows(text: str) -> Iterator[tuple[list[list[int]], list[int], bo
         chosen.insert(0, (*min(plain)[1:], False, []))
     for start, end, run, near in chosen:
         spans = [m.span() for m in _TOKEN.finditer(text, start, min(end, len(text)))]
-        features = token_features([text[a:b] for a, b in spans], file).tolist()
+        features = token_features(text[start:end], file).tolist()
         inside = [next((s for s in near if s[0] < b and a < s[1]), None) for a, b in spans]
         tags = [OUTSIDE if s is None else INSIDE if k and inside[k - 1] == s else BEGIN for k, s in enumerate(inside)]
         for k in range(0, len(tags), PIECE):
@@ -264,7 +277,7 @@ def training_windows(text: str) -> Iterator[tuple[list[list[int]], list[int], bo
 def all_spans(text: str, field: RandomField) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The pattern spans, and these with what the model adds outside them."""
     base = base_spans(text)
-    tags = field.tag(token_features(_TOKEN.findall(text), file_kind(text)))
+    tags = field.tag(token_features(text, file_kind(text)))
     if BEGIN not in tags:
         return base, base
     added, first, spans = set(), 0, [m.span() for m in _TOKEN.finditer(text)]
@@ -288,11 +301,10 @@ def fit_secrets(docs: DataFrame, max_windows: int = FIT_WINDOWS) -> RandomField:
     """
     def gather(batches):
         for batch in batches:
-            for text in batch.column(0):
-                rows = list(training_windows(text.as_py() or ""))
-                if rows:
-                    yield pa.record_batch([pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.int32()))), pa.array([r[1] for r in rows], pa.list_(pa.int32())),
-                                           pa.array([r[2] for r in rows])], names=["features", "tags", "run"])
+            every = (row for text in batch.column(0) for row in training_windows(text.as_py() or ""))
+            while rows := list(itertools.islice(every, 1000)):
+                yield pa.record_batch([pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.int32()))), pa.array([r[1] for r in rows], pa.list_(pa.int32())),
+                                       pa.array([r[2] for r in rows])], names=["features", "tags", "run"])
 
     windows = (docs.select("text").mapInArrow(gather, "features array<array<int>>, tags array<int>, run boolean")
                .withColumn("secret", F.array_contains("tags", BEGIN)).withColumn("key", F.xxhash64("features", "tags")))
