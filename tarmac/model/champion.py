@@ -93,9 +93,6 @@ def review_quarters(labelled: DataFrame, store: str) -> DataFrame:
     done = {r[0] for r in results(spark, store).select("QuarterStart").collect()}
     for start in quarters[1:]:
         if start not in done:
-            train = flights.where(F.col("Quarter") < start).drop("Quarter").persist()
-            try:
-                review(store, start, train, flights.where(F.col("Quarter") == start).drop("Quarter"))
-            finally:
-                train.unpersist()
+            # Not cached: the regression keeps what it reads again and again, and needs the memory.
+            review(store, start, flights.where(F.col("Quarter") < start).drop("Quarter"), flights.where(F.col("Quarter") == start).drop("Quarter"))
     return results(spark, store)

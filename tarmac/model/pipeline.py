@@ -10,14 +10,22 @@ regression with intercept and, by default, no regularisation.
 Indexing both columns in one StringIndexer fits both vocabularies in a
 single aggregation pass. Gradients of the regression are summed across
 executors by tree aggregation; only the coefficients reach the driver.
+
+Training and scoring build the vectors of the first three stages in one step
+(:func:`with_features`), since vectors passed from stage to stage take longer
+than the regression. A saved model holds all stages and works without it.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +54,36 @@ def delay_pipeline(reg_param: float = 0.0, max_iter: int = 10) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
+def with_features(indexer: StringIndexerModel, df: DataFrame) -> DataFrame:
+    """``df`` with the ``features`` that indexer, encoder and assembler give; incomplete rows are skipped."""
+    labels = [list(v) for v in indexer.labelsArray]
+    numbers = len(NUMERIC_FEATURES)
+    # Each block has one slot more, for unseen and null values.
+    starts = np.cumsum([numbers, *[len(v) + 1 for v in labels]])
+
+    def assemble(*columns: pa.Array) -> pa.Array:
+        rows, width = len(columns[0]), len(columns)
+        at, values = np.empty((rows, width), np.int32), np.ones((rows, width))
+        for k, column in enumerate(columns[:numbers]):
+            at[:, k], values[:, k] = k, column.to_numpy(zero_copy_only=False)
+        for k, (column, known) in enumerate(zip(columns[numbers:], labels)):
+            index = pc.fill_null(pc.index_in(column, pa.array(known, column.type)), len(known))
+            at[:, numbers + k] = starts[k] + index.to_numpy(zero_copy_only=False)
+        cuts = pa.array(np.arange(rows + 1, dtype=np.int32) * width)
+        lists = [pa.ListArray.from_arrays(cuts, pa.array(a.ravel())) for a in (at, values)]
+        # A sparse vector has type 0.
+        return pa.StructArray.from_arrays([pa.array(np.zeros(rows, np.int8)), pa.array(np.full(rows, starts[-1], np.int32)), *lists],
+                                          names=["type", "size", "indices", "values"])
+
+    inputs = [F.col(c).cast("double") for c in NUMERIC_FEATURES] + [F.col(c) for c in CATEGORICAL]
+    return df.na.drop("any", subset=NUMERIC_FEATURES).withColumn("features", F.arrow_udf(assemble, VectorUDT()).asNondeterministic()(*inputs))
+
+
 def fit(train: DataFrame, reg_param: float = 0.0, max_iter: int = 10) -> PipelineModel:
-    return delay_pipeline(reg_param, max_iter).fit(train)
+    indexer, encoder, assembler, regression = delay_pipeline(reg_param, max_iter).getStages()
+    indexer = indexer.fit(train)
+    encoder = encoder.fit(indexer.transform(train))
+    return PipelineModel([indexer, encoder, assembler, regression.fit(with_features(indexer, train).select("features", "label"))])
 
 
 def vocabularies(model: PipelineModel) -> dict[str, list[str]]:
@@ -67,7 +103,7 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     Rows with an incomplete feature vector are skipped, as in training.
     """
     cols = df.columns
-    out = model.transform(df)
+    out = model.stages[-1].transform(with_features(model.stages[0], df))
     return out.select(
         *cols,
         vector_to_array("probability")[1].alias("probability"),

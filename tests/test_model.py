@@ -104,3 +104,14 @@ def test_skipped_rows_with_incomplete_features(spark):
     scored = pipeline.score(pipeline.fit(df), df)
     assert scored.count() == 200
     assert scored.where(F.col("probability").isNull()).count() == 0
+
+
+def test_features_equal_those_of_the_stages(spark):
+    rows = [(1, 2, 0.0, 900.0, "AA", "SFO", 0.0, 0.0), (3, 4, 250.5, 5.0, "zz", None, 0.0, 1.0), (5, 6, 7.0, 8.0, None, "Q", 0.0, 1.0),
+            (None, 1, 1.0, 1.0, "AA", "SFO", 0.0, 0.0), (1, 1, float("nan"), 1.0, "AA", "SFO", 0.0, 0.0)]
+    model = pipeline.fit(spark.createDataFrame(_made_up_flights(200), SCHEMA))
+    df = spark.createDataFrame(rows, SCHEMA)
+    vectors = lambda out: [r["features"].toArray().tolist() for r in out.orderBy("Month").collect()]
+    got = vectors(pipeline.with_features(model.stages[0], df))
+    assert len(got) == 3 and got == vectors(model.transform(df))
+    assert pipeline.with_features(model.stages[0], df.limit(0)).count() == 0
