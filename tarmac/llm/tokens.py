@@ -10,13 +10,14 @@ frames of a few hundred bytes compress well; its hash is kept in every block.
 from __future__ import annotations
 
 import hashlib
-import itertools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,56 +25,88 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.pretokens import ByteLevelBPE, words
 
-# Words that a Python worker remembers, at most; then it starts afresh.
-REMEMBERED = 400_000
+# Pre-tokens that a Python worker remembers, at most, besides those of its latest texts.
+REMEMBERED = 500_000
+# Texts encoded together: the more, the more words they share.
+GROUP_BYTES = 16 << 20
+JOINED_WORDS = 5000
 DICTIONARY_BYTES = 64 * 1024
 DICTIONARY_DOCS = 1000
 BLOCK_IDS = 1 << 20
 
 
+# White space of any kind, at least what the tokenizer takes for it.
+_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+
+
+def _joined(codes: pa.Array, which: pa.Array, cuts: np.ndarray) -> pa.Array:
+    """The values ``which`` of ``codes`` in a row, joined to one value between each two of ``cuts``."""
+    row = codes.take(which)
+    offsets = np.concatenate([[0], np.cumsum(pc.binary_length(row).to_numpy(), dtype=np.int64)])
+    return pa.Array.from_buffers(row.type, len(cuts) - 1, [None, pa.py_buffer(offsets[cuts]), row.buffers()[2] or pa.py_buffer(b"")])
+
+
 class WordEncoder:
-    """Byte-level BPE that encodes each distinct word once.
+    """Byte-level BPE that cuts each distinct word of a group of texts once, and merges each distinct pre-token once.
 
     Gives the ids that the tokenizer's library gives for the whole text, added
     tokens included.
     """
 
     def __init__(self, tokenizer_json: str):
-        bpe = ByteLevelBPE(tokenizer_json)
-        self.tokenizer, self.added = bpe.tokenizer, bpe.added
-        vocabulary = {i: t for t, i in self.tokenizer.get_vocab().items()}
-        self.dtype = np.dtype("<u2" if max(vocabulary) < 1 << 16 else "<u4")
-        # A token of a byte-level vocabulary has one character for each byte.
-        self.lengths = np.array([len(vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)])
-        # By word, without the space before it.
+        self.bpe = ByteLevelBPE(tokenizer_json)
+        self.dtype = np.dtype("<u2" if max(self.bpe.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        # Serialized ids by pre-token.
         self.known: dict[str, bytes] = {}
 
-    def _serialized(self, texts: list[str]) -> list[bytes]:
-        return [np.array(c.ids, self.dtype).tobytes() for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode new words in lines of many, which is faster than one by one."""
-        # A word that ends with white space could share a token with the space behind it.
-        alone = [w for w in new if not w or w[-1].isspace()]
-        self.known.update(zip(alone, self._serialized([" " + w for w in alone])))
-        regular = [w for w in new if w and not w[-1].isspace()]
-        coded = self._serialized([" " + " ".join(regular[k : k + 200]) for k in range(0, len(regular), 200)])
-        raw = b"".join(coded)
-        ends = np.cumsum(self.lengths[np.frombuffer(raw, self.dtype)])
-        cuts = (np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in regular]), "right") * self.dtype.itemsize).tolist()
-        self.known.update((w, raw[start:end]) for w, start, end in zip(regular, [0, *cuts], cuts))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The serialized ids of each text."""
+    def _serialized(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.dtype).tobytes()
+
+    def _pretokens(self, pretokens: list[str]) -> pa.Array:
+        """The serialized ids of distinct pre-tokens."""
+        codes = list(map(self.known.get, pretokens))
+        for k, code in enumerate(codes):
+            if code is None:
+                codes[k] = self._serialized([t.id for t in self.bpe.merged(pretokens[k])])
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        whole = [any(a in t for a in self.added) for t in texts]
-        split = [[t] if w else words(t) for t, w in zip(texts, whole)]
-        known = self.known
-        new = {w for s in split for w in itertools.islice(s, 1, None) if w not in known}
-        if new:
-            self._learn(list(new))
-        return [start + b"".join([known[w] for w in itertools.islice(s, 1, None)]) for start, s in zip(self._serialized([s[0] for s in split]), split)]
+        self.known.update(zip(pretokens, codes))
+        return pa.array(codes, pa.large_binary())
+
+    def _words(self, words: pa.Array, n_regular: int) -> pa.Array:
+        """The serialized ids of words, each with a space before it; those from ``n_regular`` on are cut alone."""
+        lines = np.unique([*range(0, n_regular, JOINED_WORDS), *range(n_regular, len(words) + 1)])
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(lines, pa.int32()), words), " ")
+        coded = pa.concat_arrays([pa.array(self.bpe.cutter(line.as_py())(" " + line.as_py()), pa.string()) for line in joined]).dictionary_encode()
+        ends = np.cumsum(pc.utf8_length(coded.dictionary).to_numpy()[coded.indices.to_numpy()])
+        cuts = np.searchsorted(ends, np.cumsum(pc.utf8_length(words).to_numpy() + 1)) + 1
+        return _joined(self._pretokens(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), coded.indices, np.concatenate([[0], cuts]))
+
+    def _texts(self, split: pa.ListArray) -> pa.Array:
+        """The serialized ids of texts, given as lists of words; a first word has no space before it."""
+        cuts = split.offsets.to_numpy() - split.offsets[0].as_py()
+        coded = split.flatten().dictionary_encode()
+        # White space at the end of a word could share a token with the space behind it.
+        loose = pc.match_substring_regex(coded.dictionary, f"(^|{_SPACE})$").to_numpy(zero_copy_only=False)
+        order = np.argsort(loose, kind="stable")
+        which = np.argsort(order)[coded.indices.to_numpy()]
+        which[cuts[:-1]] = len(order) + np.arange(len(split))
+        firsts = self.bpe.tokenizer.encode_batch_fast(pc.list_element(split, 0).to_pylist(), add_special_tokens=False)
+        codes = [self._words(coded.dictionary.take(order), len(order) - int(loose.sum())), pa.array([self._serialized(c.ids) for c in firsts], pa.large_binary())]
+        return _joined(pa.concat_arrays(codes), pa.array(which), cuts)
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """The serialized ids of each text; null texts count as empty."""
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "").cast(pa.string())
+        # Where white space comes before a space, or an added token may be, a text is not simply cut at its spaces.
+        odd = pc.match_substring_regex(texts, "|".join([f"{_SPACE} ", *map(re.escape, self.bpe.added)])).to_numpy(zero_copy_only=False)
+        coded = np.empty(len(texts), object)
+        if not odd.all():
+            coded[~odd] = self._texts(pc.split_pattern(texts.filter(pa.array(~odd)), " ")).to_pylist()
+        if odd.any():
+            split = [[t] if any(a in t for a in self.bpe.added) else words(t) for t in texts.filter(pa.array(odd)).to_pylist()]
+            coded[odd] = self._texts(pa.array(split, pa.list_(pa.string()))).to_pylist()
+        return coded.tolist()
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
@@ -87,17 +120,12 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
-def _few(texts: pa.Array, max_chars: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
-    """Texts of a batch in small groups, so that few are held as Python strings at once."""
-    first, group, chars = 0, [], 0
-    for text in texts:
-        group.append(text.as_py() or "")
-        chars += len(group[-1])
-        if chars >= max_chars:
-            yield first, group
-            first, group, chars = first + len(group), [], 0
-    if group:
-        yield first, group
+def _groups(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Texts of a batch in groups of about ``GROUP_BYTES``, with the position of the first."""
+    group = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // GROUP_BYTES
+    starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield start, texts[start:end]
 
 
 def standard_tokenizer() -> str:
@@ -131,7 +159,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
 
     def serialize(batches):
         for batch in batches:
-            for _, texts in _few(batch.column(0)):
+            for _, texts in _groups(batch.column(0)):
                 yield pa.record_batch([encoder(shared.value).encode(texts)], names=["ids"])
 
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(DICTIONARY_DOCS).distinct()
@@ -157,14 +185,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
 
         for batch in batches:
             ids = batch.column(0)
-            for first, texts in _few(batch.column(1)):
+            for first, texts in _groups(batch.column(1)):
                 for k, coded in enumerate(encoder(shared.value).encode(texts)):
                     coded += end
                     held.append((ids[first + k].as_py(), press.compress(coded), len(coded) // dtype.itemsize))
                     n_ids += held[-1][2]
-                if n_ids >= BLOCK_IDS:
-                    yield flush()
-                    block, held, n_ids = block + 1, [], 0
+                    if n_ids >= BLOCK_IDS:
+                        yield flush()
+                        block, held, n_ids = block + 1, [], 0
         if held:
             yield flush()
 

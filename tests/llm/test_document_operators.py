@@ -187,6 +187,29 @@ def test_word_encoder_equals_the_tokenizer():
             assert np.frombuffer(coded, mine.dtype).tolist() == plain.encode(t, add_special_tokens=False).ids, repr(t)
 
 
+def test_word_encoder_merges_each_pretoken_once(monkeypatch):
+    monkeypatch.setattr(tokens, "JOINED_WORDS", 7)
+    mine, plain, merged = tokens.WordEncoder(tokenizer()), Tokenizer.from_str(tokenizer()), []
+    merge = mine.bpe.merged
+    monkeypatch.setattr(mine.bpe, "merged", lambda p: merged.append(p) or merge(p))
+    texts = [" ".join(w + end for w in words(6, 100).split()) + last for end in ("", ",", ".", "!\nso") for last in ("", "\n", "  ")]
+    for some in (texts[:5], pa.array(texts[5:], pa.large_string())):
+        for t, coded in zip(pa.array(some).to_pylist(), mine.encode(some)):
+            assert np.frombuffer(coded, mine.dtype).tolist() == plain.encode(t, add_special_tokens=False).ids, repr(t)
+    assert len(merged) == len(set(merged)) < 120
+    monkeypatch.setattr(tokens, "REMEMBERED", 10)
+    assert mine.encode([texts[0], None]) == [mine.encode(texts)[0], b""]
+
+
+def test_texts_are_grouped_by_size(monkeypatch):
+    monkeypatch.setattr(tokens, "GROUP_BYTES", 10)
+    texts = pa.array(["x" * n if n else None for n in (0, 4, 4, 30, 0, 1, 12)], pa.string())
+    groups = list(tokens._groups(texts))
+    assert len(groups) == 3 and pa.concat_arrays([g for _, g in groups]).equals(texts)
+    assert [start for start, _ in groups] == np.cumsum([0] + [len(g) for _, g in groups[:-1]]).tolist()
+    assert list(tokens._groups(texts[:0])) == []
+
+
 def test_token_files_round_trip(spark, odd, empty):
     path = fresh_dir(spark, "test_tokens")
     tokens.write_tokens(odd, path, tokenizer(), end_id=2)
